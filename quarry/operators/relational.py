@@ -57,6 +57,7 @@ def row_numbers(df: DataFrame, order: list[Column | str], name: str = "rn") -> D
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("_pid", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
     return (
+        # One row per partition: the broadcast is bounded by the partition count.
         sorted_.join(F.broadcast(offsets), "_pid")
         .withColumn(name, (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("bigint"))
         .drop("_pid", "_mid", "_first", "_before")

@@ -41,7 +41,7 @@ def _apply(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> N
     add_totals(current, traffic_totals(valid_usage(batch))).write.mode("overwrite").parquet(out)
 
 
-def run_traffic_totals(spark: SparkSession, landing: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_traffic_totals(spark: SparkSession, landing: str, root: str, files_per_batch: int = 64) -> DataFrame:
     """Process the log files now in ``landing`` (``files_per_batch`` whole
     files per micro-batch) and stop; calling again resumes from the
     checkpoint under ``root``. Returns the current totals."""
