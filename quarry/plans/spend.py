@@ -46,6 +46,23 @@ def watermark_late_data(spark: SparkSession, folder: str) -> DataFrame:
     return late_messages(transaction_stream_source(spark, folder))
 
 
+def late_summary(late: DataFrame) -> DataFrame:
+    """Per calendar day of transaction_time: late messages, their amount and
+    the greatest lateness in seconds (watermark minus window end), to judge
+    whether the watermark delay fits the feed."""
+    micros = F.timestamp_diff("MICROSECOND", sp.window_end("transaction_time"), F.col("watermark"))
+    lag = F.floor(micros / F.lit(1_000_000)).cast("bigint")
+    return late.groupBy(F.to_date("transaction_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("late_messages"),
+        F.sum("amount").alias("late_amount"),
+        F.max(lag).alias("max_lateness_seconds"),
+    )
+
+
+def spend_late_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return late_summary(watermark_late_data(spark, folder))
+
+
 def spend_report_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Load the report from the messages of the first half of the month,
     merge the backfill over all messages into it, then replay that merge."""
@@ -109,3 +126,10 @@ FROM c GROUP BY 1, 2
 HAVING date_trunc('hour', transaction_time) + INTERVAL 1 HOUR
        <= (SELECT max(transaction_time) FROM v) - INTERVAL 5 SECOND
 """
+
+LATE_SUMMARY_SQL = LATE_MESSAGES_SQL.replace(
+    "SELECT msg_partition, msg_offset, account_id, amount, transaction_time, watermark FROM w",
+    """SELECT CAST(transaction_time AS DATE) AS day, count(*) AS late_messages, CAST(sum(amount) AS BIGINT) AS late_amount,
+       max((epoch_us(watermark) - epoch_us(date_trunc('hour', transaction_time) + INTERVAL 1 HOUR)) // 1000000) AS max_lateness_seconds
+FROM w""",
+) + "GROUP BY 1\n"
