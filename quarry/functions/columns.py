@@ -3,6 +3,8 @@ expressions, so they stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,3 +49,12 @@ def checked_add(a: Column, b: Column, what: str = "addition") -> Column:
     """a + b for bigints, raising on overflow."""
     s = F.try_add(a, b)
     return F.when(s.isNull() & a.isNotNull() & b.isNotNull(), F.raise_error(F.lit(f"bigint overflow in {what}"))).otherwise(s)
+
+
+def ntz_literal(value: datetime.datetime) -> Column:
+    """A zone-less timestamp literal with exactly the wall-clock value given.
+
+    ``F.lit`` of a Python datetime reads it in the Python process's zone and
+    a cast to ``timestamp_ntz`` then applies the session zone; going through
+    text avoids both."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

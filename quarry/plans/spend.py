@@ -9,6 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.columns import ntz_literal
 from quarry.operators import spend as sp
 from quarry.session import scratch_path
 from quarry.sources.transactions import DELIVERY_ORDER, bad_messages, read_feed, valid_transactions
@@ -68,7 +69,7 @@ def spend_report_upsert(spark: SparkSession, folder: str) -> DataFrame:
     merge the backfill over all messages into it, then replay that merge."""
     txns = transaction_stream_source(spark, folder)
     root = scratch_path(spark, "spend-report")
-    first = sp.hourly_spend(txns.where(F.col("arrival_time") < F.lit(FIRST_LOAD_BEFORE)))
+    first = sp.hourly_spend(txns.where(F.col("arrival_time") < ntz_literal(FIRST_LOAD_BEFORE)))
     sp.upsert_versioned(spark, root, first, sp.REPORT_KEY, 1)
     full = sp.hourly_spend(txns)
     sp.upsert_versioned(spark, root, full, sp.REPORT_KEY, 2)

@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import checked_sum
+from quarry.functions.columns import checked_sum, ntz_literal
 from quarry.operators import spend as sp
 from quarry.sources.transactions import DELIVERY_ORDER, FEED_SCHEMA, bad_messages, valid_transactions
 
@@ -55,7 +55,7 @@ def _apply(spark: SparkSession, root: str, batch: DataFrame, version: int) -> No
     else:
         open_windows = spark.read.parquet(f"{prev}/open")
         seen = spark.read.parquet(f"{prev}/seen").first()["seen"]
-    prior = F.lit(seen).cast("timestamp_ntz") if seen is not None else None
+    prior = ntz_literal(seen) if seen is not None else None
     marked = sp.mark_late(sp.message_watermarks(txns, DELIVERY_ORDER, prior_max=prior))
     counted = sp.hourly_spend(marked.where(~F.col("late")))
     merged = (
@@ -70,7 +70,7 @@ def _apply(spark: SparkSession, root: str, batch: DataFrame, version: int) -> No
         closed = merged.limit(0)
         still_open = merged
     else:
-        watermark = F.lit(new_seen).cast("timestamp_ntz") - F.expr(f"INTERVAL {sp.DELAY_SECONDS} SECONDS")
+        watermark = ntz_literal(new_seen) - F.expr(f"INTERVAL {sp.DELAY_SECONDS} SECONDS")
         ends = F.col("log_ts") + F.expr("INTERVAL 60 MINUTES")
         closed = merged.where(ends <= watermark)
         still_open = merged.where(ends > watermark)

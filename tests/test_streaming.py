@@ -1,7 +1,10 @@
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
+from quarry.functions.columns import ntz_literal
 from quarry.operators.traffic import traffic_totals
 from quarry.plans import spend
 from quarry.session import table
@@ -35,18 +38,26 @@ def _land_and_run(spark, feed, cuts, landing, job):
     for lo, hi in zip(bounds, bounds[1:]):
         piece = feed
         if lo:
-            piece = piece.where(F.col("arrival_time") >= F.lit(lo))
+            piece = piece.where(F.col("arrival_time") >= ntz_literal(lo))
         if hi:
-            piece = piece.where(F.col("arrival_time") < F.lit(hi))
+            piece = piece.where(F.col("arrival_time") < ntz_literal(hi))
         piece.write.mode("append").parquet(landing)
         report = spend_stream.run_hourly_spend(spark, landing, job)
     return report
 
 
-def test_spend_stream_restart_equals_one_run_and_sql(spark, odd, tmp_path):
+@pytest.fixture(params=["UTC", "America/New_York"])
+def session_zone(spark, request):
+    """Runs a test under a session time zone, then restores UTC."""
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_spend_stream_restart_equals_one_run_and_sql(spark, odd, tmp_path, session_zone):
     feed = table(spark, odd, "txn_feed")
     one = _land_and_run(spark, feed, [], str(tmp_path / "l1"), str(tmp_path / "j1"))
-    cuts = [dt.datetime(2026, 3, d) for d in (5, 15, 16, 25)]
+    cuts = [dt.datetime(2026, 3, d) for d in (5, 8, 15, 16, 25)]
     many = _land_and_run(spark, feed, cuts, str(tmp_path / "l2"), str(tmp_path / "j2"))
     assert _rows(one) == _rows(many)
     assert_same_rows(many, odd, spend.STREAM_REPORT_SQL)
@@ -62,7 +73,7 @@ def test_spend_stream_law(spark, sf001, tmp_path):
     final_wm = txns.agg(F.max("transaction_time")).first()[0] - dt.timedelta(seconds=5)
     open_sum = (
         spend.sp.hourly_spend(txns.join(late.select("msg_partition", "msg_offset"), ["msg_partition", "msg_offset"], "left_anti"))
-        .where(F.col("log_ts") + F.expr("INTERVAL 1 HOUR") > F.lit(final_wm))
+        .where(F.col("log_ts") + F.expr("INTERVAL 1 HOUR") > ntz_literal(final_wm))
         .agg(F.sum("amount")).first()[0] or 0
     )
     reported = report.agg(F.sum("amount")).first()[0]
