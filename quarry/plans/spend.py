@@ -49,7 +49,7 @@ def watermark_late_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_summary(late: DataFrame) -> DataFrame:
     """Per calendar day of transaction_time: late messages, their amount and
-    the greatest lateness in seconds (watermark minus window end), to judge
+    the greatest lateness in seconds (watermark minus window end), to check
     whether the watermark delay fits the feed."""
     micros = F.timestamp_diff("MICROSECOND", sp.window_end("transaction_time"), F.col("watermark"))
     lag = F.floor(micros / F.lit(1_000_000)).cast("bigint")
