@@ -8,8 +8,8 @@ so lateness does not depend on where micro-batches happen to be cut.
 
 State kept between batches, all below the job's root folder:
 
-* ``state/versions/v=<batch>/open`` -- sums of counted amounts of windows that are
-  still open (their end lies after the watermark);
+* ``state/versions/v=<batch>/windows`` -- sums of counted amounts per window
+  after the batch; those ending after the watermark are still open;
 * ``state/versions/v=<batch>/seen`` -- the greatest event time seen so far;
 * ``report/versions/v=<batch>`` -- the keyed report of closed windows;
 * ``quarantine/batch=<batch>`` -- undecodable messages of the batch.
@@ -22,7 +22,7 @@ message of a closed window is late by construction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import checked_sum, ntz_literal
@@ -45,16 +45,23 @@ def _process_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: i
         batch.unpersist()
 
 
+def _ends_after(seen) -> Column:
+    """True for windows whose end lies after the watermark of ``seen``."""
+    watermark = ntz_literal(seen) - F.expr(f"INTERVAL {sp.DELAY_SECONDS} SECONDS")
+    return F.col("log_ts") + F.expr("INTERVAL 60 MINUTES") > watermark
+
+
 def _apply(spark: SparkSession, root: str, batch: DataFrame, version: int) -> None:
     bad_messages(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch={version}")
-    txns = valid_transactions(batch)
+    txns = valid_transactions(batch).persist()
     prev = _latest(spark, f"{root}/state", below=version)
     if prev is None:
         open_windows = spark.createDataFrame([], "account_id bigint, log_ts timestamp_ntz, amount bigint")
         seen = None
     else:
-        open_windows = spark.read.parquet(f"{prev}/open")
         seen = spark.read.parquet(f"{prev}/seen").first()["seen"]
+        stored = spark.read.parquet(f"{prev}/windows")
+        open_windows = stored if seen is None else stored.where(_ends_after(seen))
     prior = ntz_literal(seen) if seen is not None else None
     marked = sp.mark_late(sp.message_watermarks(txns, DELIVERY_ORDER, prior_max=prior))
     counted = sp.hourly_spend(marked.where(~F.col("late")))
@@ -66,15 +73,12 @@ def _apply(spark: SparkSession, root: str, batch: DataFrame, version: int) -> No
     batch_max = txns.agg(F.max("transaction_time")).first()[0]
     new_seen = max([t for t in (seen, batch_max) if t is not None], default=None)
     state = f"{root}/state/versions/v={version:012d}"
-    if new_seen is None:
-        closed = merged.limit(0)
-        still_open = merged
-    else:
-        watermark = ntz_literal(new_seen) - F.expr(f"INTERVAL {sp.DELAY_SECONDS} SECONDS")
-        ends = F.col("log_ts") + F.expr("INTERVAL 60 MINUTES")
-        closed = merged.where(ends <= watermark)
-        still_open = merged.where(ends > watermark)
-    still_open.write.mode("overwrite").parquet(f"{state}/open")
+    # The batch's windows are computed once and stored; the next batch keeps
+    # the open ones, and the closed ones go to the report.
+    merged.write.mode("overwrite").parquet(f"{state}/windows")
+    txns.unpersist()
+    windows = spark.read.parquet(f"{state}/windows")
+    closed = windows.limit(0) if new_seen is None else windows.where(~_ends_after(new_seen))
     spark.createDataFrame([(new_seen,)], "seen timestamp_ntz").write.mode("overwrite").parquet(f"{state}/seen")
     sp.upsert_versioned(spark, f"{root}/report", closed, sp.REPORT_KEY, version)
     # The state version is committed last, so a half-written batch is redone.
