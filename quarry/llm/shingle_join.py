@@ -126,12 +126,15 @@ def _count(fragments: int):
     return count
 
 
-CANDIDATES = "set_id long, n long, slab int, grams array<long>, rare array<long>"
+CANDIDATES = "set_id long, n long, slabs array<array<long>>, rare array<struct<gram:long,rank:long>>"
 
 
 def _choose(fragments: int, percent: int):
     """Of one bucket of sets, those of which enough is shared to have a partner,
-    with the rarest n-grams on which any partner must meet them."""
+    with the rarest n-grams on which any partner must meet them.
+
+    All sets are ordered from rare n-grams to common ones; the rank of an n-gram
+    in its set counts the set's unshared ones, which come first."""
 
     def choose(bucket: pa.Table) -> pa.Table:
         sizes, shared = _joined(bucket["sizes"], "u4"), _joined(bucket["shared"], "u4")
@@ -141,54 +144,68 @@ def _choose(fragments: int, percent: int):
         counts = [len(g.as_buffer()) // 4 for g in bucket["grams"]]
         gram = np.repeat(bucket["fragment"].to_numpy(), counts) << 32 | _joined(bucket["grams"], "u4")
         own, seen = np.repeat(own, shared), _joined(bucket["seen"], "u2")
-        keep = (common >= need)[own]
-        gram, own, seen = gram[keep], own[keep], seen[keep]
+        kept = common >= need
+        keep = kept[own]
+        ids, n, common, need, own = ids[kept], n[kept], common[kept], need[kept], (np.cumsum(kept) - 1)[own[keep]]
+        gram, seen = gram[keep], seen[keep]
+
         order = np.lexsort((gram, seen, own))
-        gram, own = gram[order], own[order]
-        rank = np.arange(len(own)) - np.searchsorted(own, own)
-        rare = rank <= (common - need)[own]
-        slab = (gram >> 32) * SLABS // fragments
-        order = np.lexsort((gram, slab, own))
-        gram, own, slab, rare = gram[order], own[order], slab[order], rare[order]
-        cuts = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (slab[1:] != slab[:-1]))) if len(own) else own
-        lists = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(own)), pa.int32()), pa.array(gram, pa.int64()))
-        picked = np.append(0, np.cumsum(rare))[np.append(cuts, len(own))]
-        rares = pa.ListArray.from_arrays(pa.array(picked, pa.int32()), pa.array(gram[rare], pa.int64()))
-        own = own[cuts]
-        return pa.Table.from_arrays([pa.array(ids[own]), pa.array(n[own]), pa.array(slab[cuts], pa.int32()), lists, rares], ["set_id", "n", "slab", "grams", "rare"])
+        by, owner = gram[order], own[order]
+        rank = (n - common)[owner] + np.arange(len(owner)) - np.searchsorted(owner, owner)
+        rare = rank <= (n - need)[owner]
+        pairs = pa.StructArray.from_arrays([pa.array(by[rare]), pa.array(rank[rare])], ["gram", "rank"])
+        rares = pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[rare], np.arange(len(ids) + 1)), pa.int32()), pairs)
+
+        place = own * SLABS + (gram >> 32) * SLABS // fragments
+        order = np.lexsort((gram, place))
+        cuts = np.searchsorted(place[order], np.arange(len(ids) * SLABS + 1))
+        slabs = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(gram[order]))
+        slabs = pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * SLABS, pa.int32()), slabs)
+        return pa.Table.from_arrays([pa.array(ids), pa.array(n), slabs, rares], ["set_id", "n", "slabs", "rare"])
 
     return choose
 
 
+def _least_overlap(n_a: Column, n_b: Column, percent: int) -> Column:
+    """Shared n-grams that two sets of these sizes need to be similar."""
+    return F.ceil(percent * (n_a + n_b) / (100 + percent))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets reach the similarity. Each slab of a pair
     is counted alone, and the counts are summed."""
-    left = sets.select(F.col("set_id").alias("a"), "slab", F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
-    right = sets.select(F.col("set_id").alias("b"), "slab", F.col("n").alias("n_b"), F.col("grams").alias("grams_b"))
-    parts = pairs.join(left, "a").join(right, ["b", "slab"])
-    counted = parts.groupBy("a", "b", "n_a", "n_b").agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("both"))
-    return counted.where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
+    left, right = (sets.select(F.col("set_id").alias(c), F.col("n").alias("n_" + c), F.col("slabs").alias("slabs_" + c)) for c in "ab")
+    counts = F.zip_with("slabs_a", "slabs_b", lambda x, y: F.size(F.array_intersect(x, y)))
+    both = F.aggregate(counts, F.lit(0), lambda total, x: total + x)
+    enough = 100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)
+    return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
 
 
 def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     """``node, root`` for all sets linked with others, over any number of steps.
 
-    Each set is first compared with one other of those it meets. What then
-    still meets a set of another component is compared pair by pair, so no
-    link is lost and groups of near copies don't cost all their pairs."""
-    meets = written(sets.select(F.explode("rare").alias("gram"), F.col("set_id"), F.col("n")), "join-meets")
-    first = written(meets.groupBy("gram").agg(F.min("set_id").alias("b"), F.max("set_id").alias("c")).where("b < c").drop("c"), "join-first")
-    pairs = meets.join(first, "gram").where("set_id != b").groupBy(F.col("set_id").alias("a")).agg(F.min("b").alias("b"))
+    Each set is first compared with one of those it meets, the one with the
+    fewest n-grams of its own. What then still meets a set of another component
+    is compared pair by pair, so no link is lost and groups of near copies
+    don't cost all their pairs."""
+    meets = written(sets.select("set_id", "n", F.explode("rare").alias("r")).select("set_id", "n", "r.*"), "join-meets")
+    own = written(sets.select("set_id", (F.col("rare")[0]["rank"]).alias("own")), "join-own")
+    hub = F.struct("own", F.col("set_id").alias("b"))
+    hubs = meets.join(own, "set_id").groupBy("gram").agg(F.min(hub).alias("hub"), F.count("*").alias("sets")).where("sets > 1")
+    hubs = written(hubs.select("gram", "hub"), "join-hubs")
+    pairs = meets.join(hubs, "gram").where("set_id != hub.b").groupBy(F.col("set_id").alias("a")).agg(F.min("hub")["b"].alias("b"))
     links = written(_similar(pairs, sets, percent), "join-links")
     groups = connected_components(links)
 
     root = F.coalesce("root", "set_id").alias("root")
-    placed = written(meets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("gram", "set_id", "n", root), "join-placed")
+    placed = written(meets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("gram", "rank", "set_id", "n", root), "join-placed")
     open_ = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram")
     rest = written(placed.join(open_, "gram", "left_semi"), "join-open")
-    other = rest.select("gram", *(F.col(c).alias(c + "_b") for c in ("set_id", "n", "root")))
-    near = (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")) & (F.col("root") < F.col("root_b"))
+    other = rest.select("gram", *(F.col(c).alias(c + "_b") for c in ("rank", "set_id", "n", "root")))
+    least = _least_overlap(F.col("n"), F.col("n_b"), percent)
+    near = (F.col("root") < F.col("root_b")) & (F.col("rank") <= F.col("n") - least) & (F.col("rank_b") <= F.col("n_b") - least)
     pairs = rest.join(other, "gram").where(near).select(F.col("set_id").alias("a"), F.col("set_id_b").alias("b")).distinct()
+    pairs = written(pairs, "join-pairs")
     more = _similar(pairs, sets, percent)
     return connected_components(written(links.unionByName(more), "join-links"))
 
