@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat_format, decontamination, secret_scan, shingle_join, source_mixing, url_filter
+from quarry.llm import chat_format, decontamination, language_id, secret_scan, shingle_join, source_mixing, url_filter
 from quarry.session import table
 
 URL_RULES = [
@@ -75,3 +75,12 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by shared five-word shingles at a similarity of 0.8."""
     return shingle_join.group_similar(table(spark, folder, "documents").select("doc_id", "text"), words=5, percent=80)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    documents = table(spark, folder, "documents")
+    rest = language_id.held_out(F.col("doc_id"), 3, 1)
+    identify = language_id.identifier(documents, language_id.train(documents.where(~rest)))
+    found = documents.select("doc_id", rest.alias("held_out"), identify("text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")

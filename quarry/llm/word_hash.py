@@ -7,7 +7,8 @@ passes over arrays and no loop over words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -59,9 +60,24 @@ def blocks(data: np.ndarray, at: np.ndarray, size: int = 1 << 22) -> Iterator[tu
         first = last
 
 
+class Words(NamedTuple):
+    """Words of a block: hashes, where each starts and ends in the bytes, and
+    for each text the place of its first word, with the total last."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    first: np.ndarray
+
+
 def word_hashes(data: np.ndarray, at: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, and for each text the place of its first word
-    (with the total last). Words never cross texts."""
+    """The hash of every word, and the place of each text's first word."""
+    words = find_words(data, at, values)
+    return words.hashes, words.first
+
+
+def find_words(data: np.ndarray, at: np.ndarray, values: np.ndarray) -> Words:
+    """All words of a block. Words never cross texts."""
     inside = (values != 0)[data]
     before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
@@ -80,7 +96,7 @@ def word_hashes(data: np.ndarray, at: np.ndarray, values: np.ndarray) -> tuple[n
         np.cumsum(values[data[low : low + size]] * up[:size], out=sums[1:])
         hashes[k:stop] = (sums[ends[k:stop] - low] - sums[starts[k:stop] - low]) * down[starts[k:stop] - low]
         k = stop
-    return mixed(hashes), np.searchsorted(starts, at)
+    return Words(mixed(hashes), starts, ends, np.searchsorted(starts, at))
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
@@ -91,3 +107,25 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     for j in range(n):
         total = total * np.uint64(_BASE) + words[j : len(words) - n + 1 + j]
     return mixed(total)
+
+
+class WordTable:
+    """What ``describe`` says of a list of words, kept by word so that each is
+    described once. Beyond ``limit`` words the table starts anew."""
+
+    def __init__(self, describe: Callable[[list[str]], np.ndarray], limit: int = 1 << 19):
+        self.describe, self.limit = describe, limit
+        self.keys, self.rows = np.empty(0, np.uint64), describe([])
+
+    def __call__(self, data: np.ndarray, words: Words) -> np.ndarray:
+        """One row for every word of the block."""
+        keys, first, places = np.unique(words.hashes, return_index=True, return_inverse=True)
+        if len(self.keys) > self.limit:
+            self.keys, self.rows = self.keys[:0], self.rows[:0]
+        new = first[~np.isin(keys, self.keys, assume_unique=True)]
+        if len(new):
+            rows = self.describe([data[words.starts[k] : words.ends[k]].tobytes().decode() for k in new])
+            known = np.concatenate([self.keys, words.hashes[new]])
+            order = np.argsort(known)
+            self.keys, self.rows = known[order], np.concatenate([self.rows, rows])[order]
+        return self.rows[np.searchsorted(self.keys, keys)[places]]
