@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat_format, decontamination, language_id, secret_scan, shingle_join, source_mixing, url_filter
+from quarry.llm import chat_format, decontamination, language_id, secret_scan, shingle_join, source_mixing, toxicity, url_filter
 from quarry.session import table
 
 URL_RULES = [
@@ -84,3 +84,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     identify = language_id.identifier(documents, language_id.train(documents.where(~rest)))
     found = documents.select("doc_id", rest.alias("held_out"), identify("text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learned from four fifths of the labels."""
+    documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    rest = language_id.held_out(F.col("doc_id"), 5, 0)
+    score = toxicity.scorer(documents, toxicity.train(documents, labels.where(~rest)))
+    found = documents.select("doc_id", rest.alias("held_out"), score("text").alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
