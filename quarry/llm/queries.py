@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat_format, decontamination, language_id, secret_scan, shingle_join, source_mixing, toxicity, url_filter
+from quarry.llm import chat_format, decontamination, embedding_dedup, language_id, secret_scan, shingle_join, source_mixing, toxicity, url_filter
+from quarry.llm.tables import written
 from quarry.session import table
 
 URL_RULES = [
@@ -42,7 +43,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words each document gives to a mix of one and a half times the
     corpus, with sources weighing 5, 2, 1 in turn and read twice at most."""
-    mixed = source_mixing.mix(table(spark, folder, "documents"), [5, 2, 1], share=1.5, max_epochs=2.0)
+    size = source_mixing.word_count(F.col("text")).alias("size")
+    sizes = written(table(spark, folder, "documents").select("doc_id", "source", size), "document-sizes")
+    mixed = source_mixing.mix(sizes, [5, 2, 1], share=1.5, max_epochs=2.0)
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 
@@ -93,3 +96,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     score = toxicity.scorer(documents, toxicity.train(documents, labels.where(~rest)))
     found = documents.select("doc_id", rest.alias("held_out"), score("text").alias("score"))
     return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings linked at a cosine of 0.95 or more, and the one to keep."""
+    return embedding_dedup.link_similar(table(spark, folder, "embeddings"), least=0.95)

@@ -109,26 +109,28 @@ def looks_random(text: Column) -> Column:
     return F.when(known, False).otherwise(peak_entropy(text) >= limit)
 
 
-def find_secrets(documents: DataFrame) -> DataFrame:
-    """``documents`` with a column ``secrets``: spans of ``start, kind, end`` in
+def find_secrets(documents: DataFrame, name: str = "secrets") -> DataFrame:
+    """``documents`` with a column ``name``: spans of ``start, kind, end`` in
     code points, ordered by start and then kind, where ``kind`` is a place in
     :data:`KINDS`.
 
     An assigned value counts from 8 characters, an access key from 16 and a
     hexadecimal string from 32. Strings found by entropy are reported only
     where no other kind overlaps them. Null and empty text have none. All rows
-    and columns stay, but for an own ``secrets`` column, which is replaced."""
+    and columns stay; an older column ``name`` is replaced."""
     text = F.coalesce("text", F.lit(""))
+    base_name, more_name = f"{name} by pattern", f"{name} by entropy"
+
     def long_enough(hit: Column) -> Column:
         return F.char_length(F.regexp_extract(hit, ASSIGNMENT, 2)) >= 8
 
-    base = documents.drop("secrets").select(
+    base = documents.drop(name).select(
         "*",
-        F.concat(_spans(text, ASSIGNMENT, "assign", long_enough), _spans(text, ACCESS_KEY, "access"), _spans(text, HEX_KEY, "hex")).alias("_base"),
-        _spans(text, CANDIDATE, "entropy", looks_random).alias("_more"),
+        F.concat(_spans(text, ASSIGNMENT, "assign", long_enough), _spans(text, ACCESS_KEY, "access"), _spans(text, HEX_KEY, "hex")).alias(base_name),
+        _spans(text, CANDIDATE, "entropy", looks_random).alias(more_name),
     )
-    apart = F.filter("_more", lambda m: ~F.exists("_base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    return base.withColumn("secrets", F.array_sort(F.concat("_base", apart))).drop("_base", "_more")
+    apart = F.filter(more_name, lambda m: ~F.exists(base_name, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
+    return base.withColumn(name, F.array_sort(F.concat(base_name, apart))).drop(base_name, more_name)
 
 
 def span_text(spans: Column) -> Column:
@@ -140,6 +142,7 @@ def span_text(spans: Column) -> Column:
 def redact(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``documents`` with every secret in ``text`` replaced by ``mark`` and
     ``n_chars`` counted again where it changed. Clean rows stay as they are."""
+    name, text = "secrets to redact", "redacted text"
     zero = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(acc: Column, s: Column) -> Column:
@@ -147,9 +150,8 @@ def redact(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
         out = F.when(s["start"] >= acc["at"], F.concat(acc["out"], gap, F.lit(mark))).otherwise(acc["out"])
         return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), out.alias("out"))
 
-    clean = F.aggregate("secrets", zero, step, lambda acc: F.concat(acc["out"], F.substring("text", acc["at"] + 1, F.char_length("text"))))
-    found = find_secrets(documents)
-    changed = F.size("secrets") > 0
-    found = found.withColumn("_text", F.when(changed, clean).otherwise(F.col("text")))
-    chars = F.when(changed, F.char_length("_text").cast("long")).otherwise(F.col("n_chars"))
-    return found.select([{"text": F.col("_text").alias("text"), "n_chars": chars.alias("n_chars")}.get(c, F.col(c)) for c in documents.columns])
+    clean = F.aggregate(name, zero, step, lambda acc: F.concat(acc["out"], F.substring("text", acc["at"] + 1, F.char_length("text"))))
+    changed = F.size(name) > 0
+    found = find_secrets(documents, name).withColumn(text, F.when(changed, clean).otherwise(F.col("text")))
+    chars = F.when(changed, F.char_length(text).cast("long")).otherwise(F.col("n_chars"))
+    return found.select([{"text": F.col(text).alias("text"), "n_chars": chars.alias("n_chars")}.get(c, F.col(c)) for c in documents.columns])

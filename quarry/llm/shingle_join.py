@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.tables import written
+from quarry.llm.tables import small_side, written
 from quarry.llm.word_hash import blocks, byte_values, gram_hashes, mixed, text_bytes, word_hashes
 
 # Words are split at ASCII white space alone.
@@ -236,3 +236,14 @@ def group_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Da
 
 def _root() -> Column:
     return F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id"))
+
+
+def drop_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row of each group of linked ones: that with the
+    smallest ``doc_id``. Of repeated rows one stays. Rows without text or
+    without ``doc_id`` stay, as they are linked with nothing or can't be named."""
+    groups = group_similar(documents.select("doc_id", "text"), words, percent).where("doc_id is not null")
+    marks = groups.groupBy("doc_id").agg((F.min("component_id") < F.col("doc_id")).alias("gone"), F.count("*").alias("rows"))
+    marks = written(marks.where("gone or rows > 1").select("doc_id", "gone"), "join-marks")
+    repeated = documents.join(small_side(marks.where("not gone").select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return documents.join(small_side(marks.select("doc_id")), "doc_id", "left_anti").unionByName(repeated).select(documents.columns)

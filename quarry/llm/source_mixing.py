@@ -9,8 +9,6 @@ documents in a seeded order.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,21 +52,20 @@ def fill_to_limits(sources: DataFrame, words: float, max_epochs: float) -> DataF
 
 
 def mix(documents: DataFrame, weights: list[float], share: float = 1.5, max_epochs: float = 2.0, seed: int = 17) -> DataFrame:
-    """How many words of each document the mix takes:
-    ``doc_id, source, size, source_size, target, taken``.
-
-    ``share`` is the size of the mix as a part of all words. A document is
-    taken whole as often as its source is passed whole; the partial pass takes
-    documents in the order of a seeded hash and cuts the last, so that a
-    source meets its target but for rounding. Null text has size 0, null is a
-    source of its own, and an empty table gives no rows. Repeated rows count
-    separately."""
+    """``documents`` with ``source_size``, ``target`` (both of the source) and
+    ``taken``: how many of its words, repeats counted, the mix takes.
+
+    Needs the columns ``doc_id``, ``source`` and ``size`` (words). ``share`` is
+    the size of the mix as a part of all words. A document is taken whole as
+    often as its source is passed whole; the partial pass takes documents in
+    the order of a seeded hash and cuts the last, so that a source meets its
+    target but for rounding. Null is a source of its own, and an empty table
+    gives no rows. Repeated rows count separately. Older columns of the three
+    names are replaced."""
+    added = ("source_size", "target", "taken")
     spin = F.xxhash64("doc_id", F.lit(seed))
-    sizes = written(
-        documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), spin.alias("spin"), F.pmod(spin, F.lit(BINS)).cast("int").alias("bin")),
-        "mix-sizes",
-    )
-    bins = written(sizes.groupBy("source", "bin").agg(F.sum("size").alias("words")), "mix-bins")
+    rows = documents.drop(*added).select(F.struct("*").alias("row"), "doc_id", "source", "size", spin.alias("spin"), F.pmod(spin, F.lit(BINS)).cast("int").alias("bin"))
+    bins = written(rows.groupBy("source", "bin").agg(F.sum("size").alias("words")), "mix-bins")
     totals = written(repeating_weights(bins.groupBy("source").agg(F.sum("words").alias("source_size")), weights), "mix-sources")
     words = share * (totals.agg(F.sum("source_size")).first()[0] or 0)
 
@@ -79,18 +76,14 @@ def mix(documents: DataFrame, weights: list[float], share: float = 1.5, max_epoc
     # The bin in which the partial pass ends: the words of the bins before it still fit.
     before = F.sum("words").over(Window.partitionBy("source").orderBy("bin")) - F.col("words")
     ends = bins.withColumn("before", before).join(plan.select(F.col("source").alias("s"), "rest"), F.col("source").eqNullSafe(F.col("s")))
-    last = ends.where(F.col("before") <= F.col("rest")).groupBy("source").agg(F.max(F.struct("bin", "before")).alias("end"))
-    last = last.select(F.col("source").alias("s"), F.col("end.bin").alias("end_bin"), F.col("end.before").alias("before"))
+    last = ends.where(F.col("before") <= F.col("rest")).groupBy("s").agg(F.max(F.struct("bin", "before")).alias("end"))
     plan = plan.join(last, F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    plan = written(plan.withColumnRenamed("source", "s"), "mix-plan")
+    plan = written(plan.select(F.col("source").alias("s"), "source_size", "target", "whole", "rest", "end"), "mix-plan")
 
-    placed = sizes.join(plan, F.col("source").eqNullSafe(F.col("s")))
+    placed = rows.join(plan, F.col("source").eqNullSafe(F.col("s")))
     order = Window.partitionBy("source").orderBy("spin", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    ahead = F.coalesce(F.sum("size").over(order), F.lit(0))
-    left = F.col("rest") - F.col("before") - F.col("ahead")
-    part = F.greatest(F.lit(0), F.least(F.col("size"), left))
-    outer = placed.where(F.col("bin") != F.col("end_bin")).withColumn("part", F.when(F.col("bin") < F.col("end_bin"), F.col("size")).otherwise(0))
-    inner = placed.where(F.col("bin") == F.col("end_bin")).withColumn("ahead", ahead).withColumn("part", part).drop("ahead")
-    both = reduce(DataFrame.unionByName, (outer, inner))
+    left = F.col("rest") - F.col("end.before") - F.coalesce(F.sum("size").over(order), F.lit(0))
+    outer = placed.where(F.col("bin") != F.col("end.bin")).withColumn("part", F.when(F.col("bin") < F.col("end.bin"), F.col("size")).otherwise(0))
+    inner = placed.where(F.col("bin") == F.col("end.bin")).withColumn("part", F.greatest(F.lit(0), F.least(F.col("size"), left)))
     taken = (F.col("whole") * F.col("size") + F.col("part")).cast("long")
-    return both.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+    return outer.unionByName(inner).select("row.*", "source_size", "target", taken.alias("taken"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.session import scratch_path
 
@@ -16,3 +17,9 @@ def written(frame: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def small_side(frame: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """``frame``, sent whole to every task of a join if it was counted to have
+    at most ``rows`` short rows; a larger one is joined by a shuffle."""
+    return F.broadcast(frame) if frame.count() <= rows else frame
