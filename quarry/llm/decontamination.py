@@ -26,7 +26,7 @@ WINDOW, GRAM = 13, 5
 FOUND = "struct<n_words:long,hits:array<struct<start:long,end:long>>,items:array<long>>"
 
 
-def _extreme(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """Smallest or largest of every ``width`` successive values."""
     done = 1
     while done < width:
@@ -39,8 +39,8 @@ def fingerprints(grams: np.ndarray, width: int) -> np.ndarray:
     """Places of the hashes that are smallest in some window of ``width``."""
     if len(grams) < width:
         return np.empty(0, np.int64)
-    low = np.pad(_extreme(grams, width, np.minimum), width - 1)
-    return np.flatnonzero(_extreme(low, width, np.maximum) == grams)
+    low = np.pad(sliding(grams, width, np.minimum), width - 1)
+    return np.flatnonzero(sliding(low, width, np.maximum) == grams)
 
 
 @dataclass

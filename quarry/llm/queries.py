@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat_format, decontamination, embedding_dedup, language_id, secret_scan, shingle_join, source_mixing, toxicity, url_filter
+from quarry.llm import chat_format, decontamination, embedding_dedup, language_id, passage_dedup, secret_scan, shingle_join, source_mixing, toxicity, url_filter
 from quarry.llm.tables import written
 from quarry.session import table
 
@@ -101,3 +101,17 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings linked at a cosine of 0.95 or more, and the one to keep."""
     return embedding_dedup.link_similar(table(spark, folder, "embeddings"), least=0.95)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 50 bytes that
+    documents of smaller id hold too."""
+    cut = passage_dedup.cut_repeats(table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

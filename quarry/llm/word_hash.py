@@ -84,6 +84,12 @@ def find_words(data: np.ndarray, at: np.ndarray, values: np.ndarray) -> Words:
     before[at[:-1][at[:-1] < len(data)]] = False
     after[at[1:][at[1:] > 0] - 1] = False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+    return Words(span_hashes(data, starts, ends, values), starts, ends, np.searchsorted(starts, at))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The hash of the bytes from each start to before its end, in order and
+    without overlap."""
     hashes, k = np.empty(len(starts), np.uint64), 0
     while k < len(starts):
         low = starts[k]
@@ -96,7 +102,7 @@ def find_words(data: np.ndarray, at: np.ndarray, values: np.ndarray) -> Words:
         np.cumsum(values[data[low : low + size]] * up[:size], out=sums[1:])
         hashes[k:stop] = (sums[ends[k:stop] - low] - sums[starts[k:stop] - low]) * down[starts[k:stop] - low]
         k = stop
-    return Words(mixed(hashes), starts, ends, np.searchsorted(starts, at))
+    return mixed(hashes)
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
