@@ -99,8 +99,8 @@ class Likeness:
     def _describe(self, words: list[str]) -> np.ndarray:
         """Place among the kept likenesses; 0 for words like no landmark."""
         places = np.zeros(len(words), np.int32)
-        for a in range(0, len(words), 4096):
-            found = word_likeness(words[a : a + 4096], self.table)
+        for a in range(0, len(words), 1024):
+            found = word_likeness(words[a : a + 1024], self.table)
             like = np.flatnonzero(found.any(1))
             places[a + like] = len(self.kept) + np.arange(len(like))
             self.kept = np.concatenate([self.kept, found[like]])
@@ -145,12 +145,14 @@ def choose_landmarks(texts: list[str], toxic: np.ndarray, number: int) -> list[s
     ranked = sorted(gain, key=lambda w: (-gain[w], w))[: 20 * number]
     if not ranked:
         return []
-    alike = word_likeness(ranked, landmark_table(ranked))
-    chosen: list[int] = []
-    for k in range(len(ranked)):
-        if len(chosen) < number and not (alike[k, chosen] > 0.8).any():
-            chosen.append(k)
-    return [ranked[k] for k in chosen]
+    keys, owner, weights = subsequences(ranked)
+    chosen, table = [], np.zeros((1 << 15, number), "f4")
+    for k, word in enumerate(ranked):
+        a, b = np.searchsorted(owner, (k, k + 1))
+        if len(chosen) < number and not (weights[a:b] @ table[keys[a:b]] > 0.8).any():
+            table[keys[a:b], len(chosen)] = weights[a:b]
+            chosen.append(word)
+    return chosen
 
 
 def parts_with(text: str, marks: set[str] | None, size: int = 12, most: int = 4) -> list[str]:
