@@ -58,7 +58,7 @@ def _deal(fragments: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for number, data, at in blocks(*text_bytes(batch.column(1)), 1 << 20):
+            for number, data, at in blocks(*text_bytes(batch.column(1))):
                 if len(data) < LENGTH:
                     continue
                 marks, starts, sizes = passages(data, at)
@@ -69,7 +69,7 @@ def _deal(fragments: int):
                 cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else part
                 rows = []
                 for a, b in zip(cuts, np.append(cuts[1:], len(part))):
-                    columns = (ids[number + doc[a:b]], starts[a:b] - at[doc[a:b]], sizes[a:b].astype("u4"), marks[a:b].astype("u4"), _gathered(data, starts[a:b], sizes[a:b]))
+                    columns = (ids[number + doc[a:b]], starts[a:b] - at[doc[a:b]], sizes[a:b].astype("u4"), (marks[a:b] & np.uint64(0xFFFFFF)).astype("u4"), _gathered(data, starts[a:b], sizes[a:b]))
                     rows.append((int(part[a]), *(_packed(c) for c in columns)))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], [c.split()[0] for c in PARTS.split(", ")])
