@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits only: no spaces, hex, decimals
 # or full-width digits.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-NEG_DIGITS = r"^-?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+NEG_DIGITS = r"^-?[0-9]+\z"
 
 
 def strict_bigint(col: Column, pattern: str = SIGNED_DIGITS) -> Column:

@@ -12,10 +12,10 @@ from quarry.sources import filler
 
 LINE_KEY = ["file_name", "byte_offset"]
 
-# CSV options that keep a row's text exactly: no trimming, and a null marker
-# distinct from the empty string.
-NULL_MARKER = "\\N"
-CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": NULL_MARKER}
+# CSV options that keep a row's text exactly. Text is stored behind a mark, so
+# that no text, the empty one included, looks like null.
+CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+TEXT_MARK = "="
 ID_NAMES_SCHEMA = "list_id int, id bigint, name string"
 
 
@@ -61,19 +61,20 @@ def filler_corpus_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_rows(spark: SparkSession, rows: DataFrame, schema: str, out: str) -> DataFrame:
     """Store typed rows as filler-format CSV text under ``out`` and load them
-    back with ``schema``. Rows holding a line break, a comma, a filler-like
-    word or the null marker in a text column cannot round-trip and are
-    written to ``out``/rejected."""
+    back with ``schema``. Rows holding a line break, a comma or a filler-like
+    word in a text column cannot round-trip and are written to ``out``/rejected."""
     text_cols = [f.name for f in rows.schema.fields if f.dataType.simpleString() == "string"]
     bad = F.lit(False)
     for c in text_cols:
         v = F.col(c)
-        bad = bad | F.coalesce(v.rlike("[\r\n,]") | ~filler.can_round_trip(v) | (v == NULL_MARKER), F.lit(False))
+        bad = bad | F.coalesce(v.rlike("[\r\n,]") | ~filler.can_round_trip(v), F.lit(False))
     rows.where(bad).write.mode("errorifexists").parquet(f"{out}/rejected")
-    rendered = rows.where(~bad).select(F.to_csv(F.struct(*rows.columns), CSV_OPTIONS).alias("line"))
+    marked = [F.concat(F.lit(TEXT_MARK), c).alias(c) if c in text_cols else F.col(c) for c in rows.columns]
+    rendered = rows.where(~bad).select(F.to_csv(F.struct(*marked), CSV_OPTIONS).alias("line"))
     filler.write_text(rendered.select(filler.encode(F.col("line"), F.col("line")).alias("value")), f"{out}/text")
     back = filler.read_text(spark, f"{out}/text").select(filler.clean_read(F.col("value")).alias("line"))
-    return back.select(F.from_csv("line", schema, dict(CSV_OPTIONS, mode="FAILFAST")).alias("r")).select("r.*")
+    back = back.select(F.from_csv("line", schema, dict(CSV_OPTIONS, mode="FAILFAST")).alias("r")).select("r.*")
+    return back.select([F.expr(f"substring(`{c}`, 2)").alias(c) if c in text_cols else F.col(c) for c in back.columns])
 
 
 def filler_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,8 @@ difference, ordered numbering, lookups and a monthly star report."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,12 @@ def name_list(spark: SparkSession, folder: str, list_id: int) -> DataFrame:
 
 def create_insert_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     """Create test1, overwrite it with list 2 (list_id into id by position),
-    then with list 1; return the final content."""
+    then with list 1; return the final content. Each run has a database of its
+    own, so that tables of that name elsewhere stay as they are."""
     names = table(spark, folder, "id_names")
-    tname = "test1"
+    database = f"names_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE `{database}` LOCATION '{scratch_path(spark, 'names')}'")
+    tname = f"{database}.test1"
     rel.create_table(spark, tname, "id BIGINT, name STRING", scratch_path(spark, "test1"))
     rel.overwrite_table(names.where("list_id = 2").select("list_id", "name"), tname)
     rel.overwrite_table(names.where("list_id = 1").select("id", "name"), tname)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from quarry.operators.traffic import traffic_totals
 from quarry.session import scratch_path, table
@@ -33,6 +34,14 @@ def traffic_usage_report(spark: SparkSession, folder: str) -> DataFrame:
     return usage_report(spark, table(spark, folder, "usage_lines"), scratch_path(spark, "traffic-report"))
 
 
+def traffic_top_phones(spark: SparkSession, folder: str, phones: int = 10) -> DataFrame:
+    """The phones with the most total bytes, ties by phone."""
+    totals = traffic_totals(valid_usage(table(spark, folder, "usage_lines")))
+    order = [F.col("total").desc(), F.col("phone")]
+    top = totals.orderBy(*order).limit(phones)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "phone", "up", "down", "total")
+
+
 # Reference SQL (DuckDB) for the traffic jobs: the same validation rules
 # stated over the raw table, used by the tests as an independent oracle.
 _PARSED_LINES_SQL = """
@@ -62,3 +71,8 @@ SELECT phone, CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down,
 FROM p WHERE n >= 5 AND up IS NOT NULL AND down IS NOT NULL
 GROUP BY phone
 """
+
+TOP_PHONES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total DESC, phone) AS INTEGER) AS rank, *
+FROM ({TRAFFIC_TOTALS_SQL}) ORDER BY total DESC, phone LIMIT 10
+"""

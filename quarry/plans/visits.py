@@ -38,8 +38,14 @@ def page_day_sketches(spark: SparkSession, visits: DataFrame, out: str) -> DataF
 
 
 def hll_sketch_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly distinct visitors per page from stored daily sketches."""
-    stored = page_day_sketches(spark, _visits(spark, folder, "page", "ts", "user_id"), scratch_path(spark, "page-day-hll"))
+    """Weekly distinct visitors per page from stored daily sketches. The newest
+    day comes last and is merged into what is stored."""
+    visits = _visits(spark, folder, "page", "ts", "user_id")
+    day = calendar_day(F.col("ts"))
+    newest = F.lit(visits.agg(F.max(day)).first()[0])
+    stored = page_day_sketches(spark, visits.where(day < newest), scratch_path(spark, "page-day-hll"))
+    fresh = visits.where(day == newest).select("page", day.alias("day"), "user_id")
+    stored = dc.add_to_sketches(stored, fresh, "user_id", ["page", "day"])
     weekly = dc.merge_sketches(stored.withColumn("week_start", week_start(F.col("day"))), ["page", "week_start"])
     return dc.sketch_estimate(weekly, ["page", "week_start"], "users")
 

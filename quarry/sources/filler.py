@@ -35,7 +35,7 @@ MAX_FILLER_E = 256
 # Seed of the writer's filler positions.
 SEED = 7
 # A word the writer cannot write, because the clean reader would drop it.
-FILLER_LIKE_WORD = r"(^| )ge{2,}k( |$)"
+FILLER_LIKE_WORD = r"(^| )ge{2,}k( |\z)"
 
 
 def raw_read(line: Column) -> Column:

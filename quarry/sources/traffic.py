@@ -22,7 +22,7 @@ def parse_traffic_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     tab-separated fields and both byte counts are signed ASCII integers that
     fit a bigint. Everything is a built-in expression.
     """
-    fields = F.split(F.regexp_replace(F.col(line), "\t+$", ""), "\t", -1)
+    fields = F.split(F.rtrim(F.col(line), F.lit("\t")), "\t", -1)
     up = strict_bigint(F.element_at(fields, -3))
     down = strict_bigint(F.element_at(fields, -2))
     n = F.size(fields)
@@ -82,7 +82,7 @@ def write_traffic_report(totals: DataFrame, path: str) -> None:
 def read_traffic_report(spark: SparkSession, path: str) -> DataFrame:
     """Read back a report written by :func:`write_traffic_report`."""
     parts = F.split(F.col("value"), "\t", -1)
-    return spark.read.text(path).select(
+    return spark.read.option("lineSep", "\n").text(path).select(
         F.element_at(parts, 1).alias("phone"),
         F.element_at(parts, 2).cast("bigint").alias("up"),
         F.element_at(parts, 3).cast("bigint").alias("down"),

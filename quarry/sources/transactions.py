@@ -17,7 +17,7 @@ from quarry.functions.columns import NEG_DIGITS, strict_bigint
 FEED_SCHEMA = "msg_key string, msg_partition int, msg_offset bigint, arrival_time timestamp_ntz, payload string"
 MESSAGE_KEY = ["msg_partition", "msg_offset"]
 DELIVERY_ORDER = ["arrival_time", "msg_partition", "msg_offset"]
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?\z"
 
 
 def decode_payloads(feed: DataFrame, payload: str = "payload") -> DataFrame:

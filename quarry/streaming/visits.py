@@ -36,25 +36,27 @@ def read_visits_stream(spark: SparkSession, path: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def _instant(ntz: Column, zone: str) -> Column:
+def _instant(ntz: Column) -> Column:
     """The instant whose UTC wall-clock time is the zone-less ``ntz``."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), ntz).cast("timestamp")
+    return F.concat(ntz.cast("string"), F.lit("+00:00")).cast("timestamp")
 
 
-def _wall_clock(instant: Column, zone: str) -> Column:
-    """UTC wall-clock time of ``instant``, without zone."""
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), instant.cast("timestamp_ntz"))
+def _wall_clock(instant: Column) -> Column:
+    """UTC wall-clock time of ``instant``, without zone. No session time zone
+    takes part, so hours that a clock shows twice stay apart."""
+    seconds = (F.unix_micros(instant).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
 def windowed_visitors(visits: DataFrame, duration: str, by: list[str]) -> DataFrame:
     """Estimated distinct non-null user_id per window (and ``by``) with an
     event-time watermark trailing the newest ts by one day. Watermarks need
     zoned time, so ts is read as UTC; windows align to the UTC clock."""
-    zone = visits.sparkSession.conf.get("spark.sql.session.timeZone")
-    timed = visits.withColumn("event_time", _instant(F.col("ts"), zone)).withWatermark("event_time", LATENESS)
+    timed = visits.withColumn("event_time", _instant(F.col("ts"))).withWatermark("event_time", LATENESS)
     w = timed.groupBy(F.window("event_time", duration).alias("w"), *by)
     return w.agg(dc.hll_estimate("user_id").alias("users")).select(
-        *by, _wall_clock(F.col("w.start"), zone).alias("window_start"), F.col("users").cast("bigint").alias("users")
+        *by, _wall_clock(F.col("w.start")).alias("window_start"), F.col("users").cast("bigint").alias("users")
     )
 
 
