@@ -83,40 +83,47 @@ def _first_meeting(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return meets[np.arange(len(meets)), (meets != none).argmax(1)]
 
 
+def _linked(x: np.ndarray, keys: np.ndarray, block: np.ndarray, low: int, high: int, key: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs between the blocks ``low`` and ``high`` of a bucket that are alike
+    enough and belong to this bucket."""
+    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    i, j = np.nonzero(x[left] @ x[right].T >= least)
+    i, j = left[i], right[j]
+    if low == high:
+        i, j = i[i < j], j[i < j]
+    if len(i):
+        once = _first_meeting(keys[i], keys[j]) == key
+        i, j = i[once], j[once]
+    return i, j
+
+
 def _compare(least: float):
-    """Within two blocks of a bucket: the number of vectors that each is linked
-    with, and the smallest one that it reaches. Every link counts in one bucket."""
+    """Of many buckets: the number of vectors that each vector is linked with,
+    and the smallest one that it reaches. Every link counts in one bucket."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        x, keys = np.stack(rows["unit"].to_numpy()), np.stack(rows["keys"].to_numpy()).reshape(len(rows), TABLES, PROBES)
-        block, ids, copies = rows["block"].to_numpy(), rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
-        left, right = (np.flatnonzero(block == b) for b in (block.min(), block.max()))
-        same = rows["low"].iloc[0] == rows["high"].iloc[0]
-        links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        pairs = []
-        if same or block.min() != block.max():
-            for start in range(0, len(left), 256):
-                part = left[start : start + 256]
-                i, j = np.nonzero(x[part] @ x[right].T >= least)
-                i, j = part[i], right[j]
-                once = (i < j) if same else np.ones(len(i), bool)
-                i, j = i[once], j[once]
-                once = _first_meeting(keys[i], keys[j]) == rows["key"].iloc[0]
-                pairs.append((i[once], j[once]))
-        i, j = (np.concatenate([p[k] for p in pairs] or [root[:0]]) for k in (0, 1))
-        np.add.at(links, i, copies[j])
-        np.add.at(links, j, copies[i])
-        order = np.argsort(ids)
-        rank = np.empty_like(order)
-        rank[order] = root
-        while True:
-            before = rank.copy()
-            np.minimum.at(rank, i, rank[j])
-            np.minimum.at(rank, j, rank[i])
-            if (rank == before).all():
-                break
-        found = links > 0
-        return pd.DataFrame({"vec_id": ids[found], "links": links[found], "reached": ids[order[rank[found]]]})
+        rows = rows.sort_values(["key", "low", "high"], kind="stable")
+        units, keys = rows["unit"].to_numpy(), np.stack(rows["keys"].to_numpy()).reshape(len(rows), TABLES, PROBES)
+        key, low, high, block, ids, copies = (rows[c].to_numpy() for c in ("key", "low", "high", "block", "vec_id", "copies"))
+        new = (key[1:] != key[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
+        cuts = np.concatenate([[0], np.flatnonzero(new) + 1, [len(rows)]])
+        found = [(np.empty(0, np.int64),) * 2]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if b - a > 1:
+                i, j = _linked(np.stack(units[a:b]), keys[a:b], block[a:b], low[a], high[a], key[a], least)
+                found.append((i + a, j + a))
+        i, j = (np.concatenate(c) for c in zip(*found))
+        names, place = np.unique(ids, return_inverse=True)
+        links, root = np.zeros(len(names), np.int64), np.arange(len(names))
+        np.add.at(links, place[i], copies[j])
+        np.add.at(links, place[j], copies[i])
+        before = None
+        while before is None or (root != before).any():
+            before = root.copy()
+            np.minimum.at(root, place[i], before[place[j]])
+            np.minimum.at(root, place[j], before[place[i]])
+        linked = links > 0
+        return pd.DataFrame({"vec_id": names[linked], "links": links[linked], "reached": names[root[linked]]})
 
     return compare
 
@@ -156,7 +163,10 @@ def link_similar(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     own = F.pmod(F.xxhash64("vec_id"), blocks)
     dealt = meets.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     dealt = dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).join(hashed, "vec_id")
-    found = dealt.groupBy("key", "low", "high").applyInPandas(_compare(least), "vec_id long, links long, reached long")
+    rows_per_call = 4000
+    calls = 1 + (sizes.agg(F.sum("size")).first()[0] or 0) // rows_per_call
+    call = F.pmod(F.xxhash64("key", "low", "high"), F.lit(calls))
+    found = dealt.withColumn("call", call).groupBy("call").applyInPandas(_compare(least), "vec_id long, links long, reached long")
     found = written(found, "embedding-links")
 
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links")).withColumnRenamed("vec_id", "first")
