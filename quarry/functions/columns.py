@@ -58,3 +58,16 @@ def ntz_literal(value: datetime.datetime) -> Column:
     a cast to ``timestamp_ntz`` then applies the session zone; going through
     text avoids both."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def utc_instant(ntz: Column) -> Column:
+    """The instant whose UTC wall-clock time is the zone-less ``ntz``."""
+    return F.concat(ntz.cast("string"), F.lit("+00:00")).cast("timestamp")
+
+
+def utc_wall_clock(instant: Column) -> Column:
+    """UTC wall-clock time of ``instant``, without zone. No session time zone
+    takes part, so hours that a clock shows twice stay apart."""
+    seconds = (F.unix_micros(instant).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)

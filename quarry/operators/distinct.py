@@ -2,8 +2,8 @@
 
 Sketches use 2^14 registers (about 0.81% standard error) and stay a fixed
 size per group whatever the count; they are stored as binary columns and
-merged without rereading rows. Bitmaps give exact, mergeable sets of
-non-negative integer ids, one fixed-size chunk per bucket of 32,768 ids.
+merged without rereading rows. Bitmaps give exact, mergeable sets of integer
+ids, one 64-bit word per 64 neighbouring ids of which a group holds any.
 """
 
 from __future__ import annotations
@@ -52,19 +52,18 @@ def sketch_estimate(sketches: DataFrame, by: list, name: str = "n") -> DataFrame
 
 
 def build_bitmaps(df: DataFrame, col: str, by: list) -> DataFrame:
-    """Exact id sets per group as (by..., bucket, bitmap) rows; null ids are
-    skipped. Ids must be non-negative."""
-    ids = df.where(F.col(col).isNotNull())
-    return ids.groupBy(*by, F.bitmap_bucket_number(col).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(col)).alias("bitmap")
-    )
+    """Exact id sets per group as (by..., bucket, bitmap) rows. A group's null
+    ids make one row without bucket and bits, so groups without ids stay."""
+    bit = F.expr(f"shiftleft(1L, cast(pmod(`{col}`, 64) as int))")
+    bucket = F.shiftright(F.col(col).cast("bigint"), 6)
+    return df.groupBy(*by, bucket.alias("bucket")).agg(F.coalesce(F.bit_or(bit), F.lit(0)).cast("bigint").alias("bitmap"))
 
 
 def merge_bitmaps(bitmaps: DataFrame, by: list) -> DataFrame:
     """Union of stored bitmaps per coarser group, bucket by bucket."""
-    return bitmaps.groupBy(*by, "bucket").agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
+    return bitmaps.groupBy(*by, "bucket").agg(F.bit_or("bitmap").alias("bitmap"))
 
 
 def bitmap_cardinality(bitmaps: DataFrame, by: list, name: str = "n") -> DataFrame:
     """Number of ids in the union of each group's buckets."""
-    return bitmaps.groupBy(*by).agg(F.sum(F.bitmap_count("bitmap")).cast("bigint").alias(name))
+    return bitmaps.groupBy(*by).agg(F.sum(F.bit_count("bitmap")).cast("bigint").alias(name))

@@ -1,8 +1,8 @@
-"""Hourly spend per account, event-time lateness and keyed report upserts."""
+"""Hourly spend per account and event-time lateness."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import checked_sum
@@ -10,6 +10,7 @@ from quarry.functions.columns import checked_sum
 WINDOW = "60 minutes"
 DELAY_SECONDS = 5
 REPORT_KEY = ["account_id", "log_ts"]
+REPORT_SCHEMA = "account_id bigint, log_ts timestamp_ntz, amount bigint"
 
 
 def window_start(ts: str | Column, duration: str = WINDOW) -> Column:
@@ -66,47 +67,3 @@ def mark_late(msgs_with_watermark: DataFrame, time: str = "transaction_time", du
     """Add ``late``: the message's window ended at or before its watermark."""
     late = F.coalesce(window_end(time, duration) <= F.col("watermark"), F.lit(False))
     return msgs_with_watermark.withColumn("late", late)
-
-
-def merge_keyed(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``current`` whose key is not in ``updates``, plus ``updates``.
-
-    Updates must hold one row per key. Replaying the same updates gives the
-    same result."""
-    kept = current.join(updates.select(*keys), keys, "left_anti")
-    return kept.unionByName(updates.select(*current.columns))
-
-
-def upsert_versioned(spark: SparkSession, root: str, updates: DataFrame, keys: list[str], version: int) -> DataFrame:
-    """Merge ``updates`` into the keyed table kept under ``root`` as
-    numbered versions, writing version ``version`` from the newest version
-    below it. The staged updates are written first, then merged in one
-    write; rewriting a version from the same inputs gives the same content,
-    so a replayed batch changes nothing. Returns the new version."""
-    staged = f"{root}/staging/v={version}"
-    updates.write.mode("overwrite").parquet(staged)
-    staged_df = spark.read.parquet(staged)
-    prev = latest_version(spark, root, below=version)
-    merged = staged_df if prev is None else merge_keyed(spark.read.parquet(prev), staged_df, keys)
-    out = f"{root}/versions/v={version:012d}"
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
-
-
-def latest_version(spark: SparkSession, root: str, below: int | None = None) -> str | None:
-    """Path of the newest committed version under ``root`` (optionally older
-    than ``below``), found by listing the version folders."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(f"{root}/versions")
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return None
-    found = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            n = int(name[2:])
-            if below is None or n < below:
-                found.append((n, st.getPath().toString()))
-    return max(found)[1] if found else None

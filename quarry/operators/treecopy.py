@@ -7,18 +7,20 @@ written to the job's work folder and read back, which cuts the lineage and
 keeps a lost executor from forcing earlier levels to be listed again.
 
 Files are copied by tasks that stream bytes from source to target through
-``pyarrow.fs`` (local disks, HDFS, S3 and GCS alike), computing the MD5 of
-the bytes written. Every directory, empty ones included, is created before
-any file is copied. Each file gets one status row; failures are recorded,
-never raised inside a task, so every other file is still copied. The status
-rows are saved once; the job then fails if any file failed, unless errors
-are ignored.
+``pyarrow.fs`` (local disks, HDFS, S3 and GCS alike). A copy is written under
+a temporary name beside its target, read back for its MD5 and renamed only if
+its bytes are those of the source, so a task that dies halfway never leaves
+half a file under the final name. Every directory, empty ones included, is
+created before any file is copied. Each file gets one status row; failures are
+recorded, never raised inside a task, so every other file is still copied. The
+status rows are saved once; the job then fails if any file failed, unless
+errors are ignored.
 """
 
 from __future__ import annotations
 
 import hashlib
-from urllib.parse import urlparse
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 LISTING_SCHEMA = "rel_path string, is_dir boolean, size bigint"
 STATUS_SCHEMA = "rel_path string, size bigint, md5 string, status string, error string"
 CHUNK = 8 << 20
+ROWS_PER_FRAME = 10_000
 
 
 class CopyFailedError(RuntimeError):
@@ -39,15 +42,28 @@ class CopyFailedError(RuntimeError):
         self.status_path = status_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and without ``.`` and ``..`` steps, as
+    Spark itself resolves it: without a scheme, on the default file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    filesys = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return filesys.makeQualified(hadoop_path).toString()
+
+
 def filesystem(uri: str):
-    """(pyarrow filesystem, path) for a local path or a URI."""
+    """(pyarrow filesystem, path) for a local path or a qualified one."""
     from pyarrow import fs
 
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
     if "://" not in uri:
         return fs.LocalFileSystem(), uri
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), urlparse(uri).path
-    return fs.FileSystem.from_uri(uri)
+    scheme, rest = uri.split("://", 1)
+    host, _, path = rest.partition("/")
+    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
+    # Only the root is read as a URI, so names may hold spaces, % and #.
+    filesys, base = fs.FileSystem.from_uri(f"{scheme}://{host}/")
+    return filesys, f"{base.rstrip('/')}/{path}"
 
 
 def _join(root: str, rel: str) -> str:
@@ -67,6 +83,9 @@ def _list_children(root: str):
                     child = f"{rel}/{info.base_name}" if rel else info.base_name
                     is_dir = info.type == pafs.FileType.Directory
                     rows.append((child, is_dir, 0 if is_dir else int(info.size)))
+                    if len(rows) == ROWS_PER_FRAME:
+                        yield pd.DataFrame(rows, columns=["rel_path", "is_dir", "size"])
+                        rows = []
             yield pd.DataFrame(rows, columns=["rel_path", "is_dir", "size"])
 
     return run
@@ -77,6 +96,7 @@ def list_tree(spark: SparkSession, root: str, work: str, parallelism: int | None
     listed level by level until a level holds no directories. Levels are
     stored under ``work``."""
     parallelism = parallelism or spark.sparkContext.defaultParallelism
+    root = qualified(spark, root)
     frontier = spark.createDataFrame([("",)], "rel_path string")
     level = 0
     while True:
@@ -101,17 +121,41 @@ def _make_dirs(target: str):
     return run
 
 
-def _copy_files(source: str, target: str):
-    def copy_one(src_fs, src, dst_fs, dst) -> tuple[int, str]:
+def _digest(filesys, path: str) -> tuple[int, str]:
+    """(size, MD5) of a stored file."""
+    h, n = hashlib.md5(), 0
+    with filesys.open_input_stream(path, compression=None) as stored:
+        while chunk := stored.read(CHUNK):
+            h.update(chunk)
+            n += len(chunk)
+    return n, h.hexdigest()
+
+
+def copy_file(src_fs, src: str, dst_fs, dst: str) -> tuple[int, str]:
+    """Copy one file and return (size, MD5) of the stored copy. ``dst`` is
+    replaced only by a complete copy."""
+    folder, _, name = dst.rpartition("/")
+    partial = f"{folder}/.{uuid.uuid4().hex}.partial"
+    try:
         h = hashlib.md5()
-        n = 0
-        with src_fs.open_input_stream(src, compression=None) as i, dst_fs.open_output_stream(dst, compression=None) as o:
+        with src_fs.open_input_stream(src, compression=None) as i, dst_fs.open_output_stream(partial, compression=None) as o:
             while chunk := i.read(CHUNK):
                 h.update(chunk)
                 o.write(chunk)
-                n += len(chunk)
-        return n, h.hexdigest()
+        stored = _digest(dst_fs, partial)
+        if stored[1] != h.hexdigest():
+            raise OSError(f"the stored copy of {name} differs from its source")
+        dst_fs.move(partial, dst)
+        return stored
+    except Exception:
+        try:
+            dst_fs.delete_file(partial)
+        except OSError:
+            pass  # the copy broke off before the file was made
+        raise
 
+
+def _copy_files(source: str, target: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         src_fs, src_base = filesystem(source)
         dst_fs, dst_base = filesystem(target)
@@ -119,7 +163,7 @@ def _copy_files(source: str, target: str):
             rows = []
             for rel in b["rel_path"]:
                 try:
-                    n, md5 = copy_one(src_fs, _join(src_base, rel), dst_fs, _join(dst_base, rel))
+                    n, md5 = copy_file(src_fs, _join(src_base, rel), dst_fs, _join(dst_base, rel))
                     rows.append((rel, n, md5, "copied", None))
                 except Exception as e:  # recorded as the file's status
                     rows.append((rel, None, None, "failed", f"{type(e).__name__}: {e}"))
@@ -147,6 +191,7 @@ def copy_tree(
     a file failed, unless ``ignore_errors``."""
     if not isinstance(max_tasks, int) or max_tasks < 1:
         raise ValueError("max_tasks must be a positive integer")
+    source, target = qualified(spark, source), qualified(spark, target)
     if _inside(target, source):
         raise ValueError("the target must not lie inside the source")
     listing = list_tree(spark, source, f"{work}/listing", max_tasks)

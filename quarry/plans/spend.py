@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import ntz_literal
 from quarry.operators import spend as sp
+from quarry.operators.keyed import upsert
 from quarry.session import scratch_path
 from quarry.sources.transactions import DELIVERY_ORDER, bad_messages, read_feed, valid_transactions
 
@@ -70,10 +71,11 @@ def spend_report_upsert(spark: SparkSession, folder: str) -> DataFrame:
     txns = transaction_stream_source(spark, folder)
     root = scratch_path(spark, "spend-report")
     first = sp.hourly_spend(txns.where(F.col("arrival_time") < ntz_literal(FIRST_LOAD_BEFORE)))
-    sp.upsert_versioned(spark, root, first, sp.REPORT_KEY, 1)
+    day = F.to_date("log_ts")
+    upsert(spark, root, first, sp.REPORT_KEY, day, 1)
     full = sp.hourly_spend(txns)
-    sp.upsert_versioned(spark, root, full, sp.REPORT_KEY, 2)
-    return sp.upsert_versioned(spark, root, full, sp.REPORT_KEY, 3)
+    upsert(spark, root, full, sp.REPORT_KEY, day, 2)
+    return upsert(spark, root, full, sp.REPORT_KEY, day, 3)
 
 
 # Reference SQL (DuckDB) for the payment jobs, stating the decoding rules

@@ -8,7 +8,7 @@ distinct count, so copies need no separate de-duplication pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import calendar_day, clean_address, week_start
@@ -61,9 +61,7 @@ def bitmap_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct visitors per page as the union of daily bitmaps."""
     visits = _visits(spark, folder, "page", "ts", "user_id")
     stored = page_day_bitmaps(spark, visits, scratch_path(spark, "page-day-bitmap"))
-    counts = dc.bitmap_cardinality(dc.merge_bitmaps(stored, ["page"]), ["page"], "users")
-    pages = visits.select("page").distinct()
-    return pages.join(counts, "page", "left").select("page", F.coalesce("users", F.lit(0)).cast("bigint").alias("users"))
+    return dc.bitmap_cardinality(dc.merge_bitmaps(stored, ["page"]), ["page"], "users")
 
 
 def daily_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,17 +93,13 @@ def _active_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_day_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day: distinct signed-in users, and how many of them return the next day.
-
-    The intersection of consecutive daily visitor sets is an equi-join on
-    (user_id, day); partial de-duplication makes both sides one row per
-    user and day before the exchange."""
-    active = _active_days(spark, folder)
-    tomorrow = active.select(F.date_sub("day", 1).alias("day"), "user_id")
-    back = active.join(tomorrow, ["day", "user_id"], "left_semi").groupBy("day").agg(F.count(F.lit(1)).alias("retained"))
-    totals = active.groupBy("day").agg(F.count(F.lit(1)).alias("active"))
-    return totals.join(back, "day", "left").select(
-        "day", "active", F.coalesce("retained", F.lit(0)).cast("bigint").alias("retained")
+    """Per day: distinct signed-in users, and how many of them return the next
+    day: those whose next active day is the following one."""
+    next_day = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
+    days = _active_days(spark, folder).withColumn("next_day", next_day)
+    return days.groupBy("day").agg(
+        F.count(F.lit(1)).alias("active"),
+        F.count_if(F.col("next_day") == F.date_add("day", 1)).alias("retained"),
     )
 
 
@@ -115,16 +109,17 @@ def active_all_week(spark: SparkSession, folder: str) -> DataFrame:
     One bitmap per day and id bucket is kept; a week's loyal users are the
     intersection (AND) of its seven daily bitmaps, a week's active users the
     union (OR)."""
-    visits = _visits(spark, folder, "ts", "user_id").select(calendar_day(F.col("ts")).alias("day"), "user_id")
+    visits = _visits(spark, folder, "ts", "user_id").where(F.col("user_id").isNotNull())
+    visits = visits.select(calendar_day(F.col("ts")).alias("day"), "user_id")
     daily = dc.build_bitmaps(visits, "user_id", ["day"]).withColumn("week_start", week_start(F.col("day")))
     per_bucket = daily.groupBy("week_start", "bucket").agg(
-        F.bitmap_or_agg("bitmap").alias("any_day"),
-        F.bitmap_and_agg("bitmap").alias("every_day"),
+        F.bit_or("bitmap").alias("any_day"),
+        F.bit_and("bitmap").alias("every_day"),
         F.count(F.lit(1)).alias("days"),
     )
     return per_bucket.groupBy("week_start").agg(
-        F.sum(F.bitmap_count("any_day")).cast("bigint").alias("active"),
-        F.sum(F.when(F.col("days") == 7, F.bitmap_count("every_day")).otherwise(0)).cast("bigint").alias("loyal"),
+        F.sum(F.bit_count("any_day")).cast("bigint").alias("active"),
+        F.sum(F.when(F.col("days") == 7, F.bit_count("every_day")).otherwise(0)).cast("bigint").alias("loyal"),
     )
 
 

@@ -8,7 +8,6 @@ is only used when the session runs in local mode and names none.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,20 +57,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique location below the shared folder for one job run."""
     return f"{shared_root(spark)}/quarry/{purpose}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_fs(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def makedirs(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)

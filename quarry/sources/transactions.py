@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import NEG_DIGITS, strict_bigint
+from quarry.functions.columns import NEG_DIGITS, strict_bigint, utc_wall_clock
 
 FEED_SCHEMA = "msg_key string, msg_partition int, msg_offset bigint, arrival_time timestamp_ntz, payload string"
 MESSAGE_KEY = ["msg_partition", "msg_offset"]
@@ -63,10 +63,20 @@ def read_feed(spark: SparkSession, folder: str, name: str = "txn_feed.parquet")
     return spark.read.schema(FEED_SCHEMA).parquet(f"{folder.rstrip('/')}/{name}")
 
 
-def read_feed_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """The feed as a stream of Parquet files landing in ``folder``, with an
-    explicit schema. Files matching ``glob`` are taken in arrival order."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+def read_feed_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The feed as a stream of Parquet files landing in ``folder`` in delivery
+    order, at most ``files_per_batch`` of them per micro-batch."""
+    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def from_kafka(messages: DataFrame) -> DataFrame:
+    """Feed rows from the columns of Spark's Kafka source, batch or stream:
+    ``spark.readStream.format("kafka")...load()``. The arrival time is the
+    message's timestamp on the UTC clock."""
+    return messages.select(
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("partition").alias("msg_partition"),
+        F.col("offset").alias("msg_offset"),
+        utc_wall_clock(F.col("timestamp")).alias("arrival_time"),
+        F.col("value").cast("string").alias("payload"),
+    )

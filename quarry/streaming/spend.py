@@ -1,20 +1,23 @@
 """Hourly spend per account as a Structured Streaming job.
 
 The payment feed is read as a stream of Parquet files with an explicit
-schema. Each micro-batch is processed by ``foreachBatch`` with message-exact
-event-time semantics: the watermark before a message is the greatest event
-time among all earlier valid messages (in delivery order) minus 5 seconds,
-so lateness does not depend on where micro-batches happen to be cut.
+schema, or from any stream with the feed's columns. Each micro-batch is
+processed by ``foreachBatch`` with message-exact event-time semantics: the
+watermark before a message is the greatest event time among all earlier valid
+messages (in delivery order) minus 5 seconds, so lateness does not depend on
+where micro-batches happen to be cut.
 
 State kept between batches, all below the job's root folder:
 
-* ``state/versions/v=<batch>/windows`` -- sums of counted amounts per window
-  after the batch; those ending after the watermark are still open;
-* ``state/versions/v=<batch>/seen`` -- the greatest event time seen so far;
-* ``report/versions/v=<batch>`` -- the keyed report of closed windows;
+* ``counted/v=<batch>`` -- the messages that the batch counted. Those of open
+  windows are read again to leave out messages delivered twice; a copy that
+  comes after its window has closed is late anyway;
+* ``progress/v=<batch>`` -- the greatest event time seen so far, and the first
+  batch that counted messages of a window still open;
+* ``report`` -- the keyed report of closed windows, by date;
 * ``quarantine/batch=<batch>`` -- undecodable messages of the batch.
 
-Every output of batch ``b`` is written from the newest state below ``b`` and
+Every output of a batch is written from the newest progress before it and
 overwritten if the batch runs again, so a batch replayed after a failure or
 restart changes nothing. Windows close exactly once, because any later
 message of a closed window is late by construction.
@@ -22,88 +25,78 @@ message of a closed window is late by construction.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import checked_sum, ntz_literal
+from quarry.functions.columns import ntz_literal
 from quarry.operators import spend as sp
-from quarry.sources.transactions import DELIVERY_ORDER, FEED_SCHEMA, bad_messages, valid_transactions
+from quarry.operators.keyed import latest_version, read_keyed, upsert
+from quarry.sources.transactions import DELIVERY_ORDER, MESSAGE_KEY, bad_messages, read_feed_stream, valid_transactions
+
+COUNTED_SCHEMA = (
+    "msg_partition int, msg_offset bigint, account_id bigint, amount bigint, transaction_time timestamp_ntz, v bigint"
+)
+FILES_PER_BATCH = 1000
+
 
-ACCOUNT_WINDOW = ["account_id", "log_ts"]
+def _is_open(seen: datetime.datetime | None) -> Column:
+    """True for messages whose window ends after the watermark of ``seen``."""
+    if seen is None:
+        return F.lit(True)
+    watermark = ntz_literal(seen) - F.expr(f"INTERVAL {sp.DELAY_SECONDS} SECONDS")
+    return sp.window_end("transaction_time") > watermark
 
 
-def _latest(spark: SparkSession, root: str, below: int) -> str | None:
-    return sp.latest_version(spark, root, below=below)
+def _counted(spark: SparkSession, root: str, first: int, last: int) -> DataFrame:
+    """Messages counted by the batches from ``first`` to ``last``."""
+    paths = [f"{root}/counted/v={v}" for v in range(first, last + 1)]
+    if not paths:
+        return spark.createDataFrame([], COUNTED_SCHEMA)
+    return spark.read.schema(COUNTED_SCHEMA).option("basePath", f"{root}/counted").parquet(*paths)
 
 
 def _process_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
     version = batch_id + 1
-    batch = batch.persist()
+    bad_messages(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch={version}")
+    before = latest_version(spark, f"{root}/progress", below=version)
+    seen, first = spark.read.parquet(before).first() if before else (None, version)
+
+    txns = valid_transactions(batch)
+    if first < version:
+        earlier = _counted(spark, root, first, version - 1).where(_is_open(seen))
+        txns = txns.join(earlier.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+    txns = txns.persist()
     try:
-        _apply(spark, root, batch, version)
+        prior = None if seen is None else ntz_literal(seen)
+        marked = sp.mark_late(sp.message_watermarks(txns, DELIVERY_ORDER, prior_max=prior))
+        in_time = marked.where(~F.col("late")).select(*MESSAGE_KEY, "account_id", "amount", "transaction_time")
+        in_time.write.mode("overwrite").parquet(f"{root}/counted/v={version}")
     finally:
-        batch.unpersist()
-
-
-def _ends_after(seen) -> Column:
-    """True for windows whose end lies after the watermark of ``seen``."""
-    watermark = ntz_literal(seen) - F.expr(f"INTERVAL {sp.DELAY_SECONDS} SECONDS")
-    return F.col("log_ts") + F.expr("INTERVAL 60 MINUTES") > watermark
+        txns.unpersist()
+
+    # The message with the greatest event time is never late.
+    newest = _counted(spark, root, version, version).agg(F.max("transaction_time")).first()[0]
+    now_seen = max((t for t in (seen, newest) if t is not None), default=None)
+    messages = _counted(spark, root, first, version).where(_is_open(seen))
+    closed = sp.hourly_spend(messages.where(~_is_open(now_seen)))
+    upsert(spark, f"{root}/report", closed, sp.REPORT_KEY, F.to_date("log_ts"), version)
+    still_open = messages.where(_is_open(now_seen)).agg(F.min("v")).first()[0]
+    progress = [(now_seen, version + 1 if still_open is None else still_open)]
+    # Written last: a batch that broke off before is done again.
+    spark.createDataFrame(progress, "seen timestamp_ntz, first_open bigint").write.mode("overwrite").parquet(
+        f"{root}/progress/v={version}"
+    )
 
 
-def _apply(spark: SparkSession, root: str, batch: DataFrame, version: int) -> None:
-    bad_messages(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch={version}")
-    txns = valid_transactions(batch).persist()
-    prev = _latest(spark, f"{root}/state", below=version)
-    if prev is None:
-        open_windows = spark.createDataFrame([], "account_id bigint, log_ts timestamp_ntz, amount bigint")
-        seen = None
-    else:
-        seen = spark.read.parquet(f"{prev}/seen").first()["seen"]
-        stored = spark.read.parquet(f"{prev}/windows")
-        open_windows = stored if seen is None else stored.where(_ends_after(seen))
-    prior = ntz_literal(seen) if seen is not None else None
-    marked = sp.mark_late(sp.message_watermarks(txns, DELIVERY_ORDER, prior_max=prior))
-    counted = sp.hourly_spend(marked.where(~F.col("late")))
-    merged = (
-        open_windows.unionByName(counted)
-        .groupBy(*ACCOUNT_WINDOW)
-        .agg(checked_sum("amount", "hourly amount").alias("amount"))
-    )
-    batch_max = txns.agg(F.max("transaction_time")).first()[0]
-    new_seen = max([t for t in (seen, batch_max) if t is not None], default=None)
-    state = f"{root}/state/versions/v={version:012d}"
-    # The batch's windows are computed once and stored; the next batch keeps
-    # the open ones, and the closed ones go to the report.
-    merged.write.mode("overwrite").parquet(f"{state}/windows")
-    txns.unpersist()
-    windows = spark.read.parquet(f"{state}/windows")
-    closed = windows.limit(0) if new_seen is None else windows.where(~_ends_after(new_seen))
-    spark.createDataFrame([(new_seen,)], "seen timestamp_ntz").write.mode("overwrite").parquet(f"{state}/seen")
-    sp.upsert_versioned(spark, f"{root}/report", closed, sp.REPORT_KEY, version)
-    # The state version is committed last, so a half-written batch is redone.
-    _commit(spark, state)
-
-
-def _commit(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    p.getFileSystem(conf).create(p, True).close()
-
-
-def read_feed_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """The payment feed landing as Parquet files, with an explicit schema."""
-    return spark.readStream.schema(FEED_SCHEMA).parquet(landing)
-
-
-def run_hourly_spend(spark: SparkSession, landing: str, root: str) -> DataFrame:
-    """Process every file now in ``landing`` and stop; progress and state
-    live under ``root``, so calling again resumes where the last run ended.
-    Returns the keyed report of closed windows."""
+def run_spend_stream(feed: DataFrame, root: str) -> DataFrame:
+    """Process what the stream ``feed`` (columns of ``FEED_SCHEMA``) now offers
+    and stop; progress and state live under ``root``, so calling again resumes
+    where the last run ended. Returns the keyed report of closed windows."""
+    spark = feed.sparkSession
     query = (
-        read_feed_stream(spark, landing)
-        .writeStream.foreachBatch(lambda df, bid: _process_batch(spark, root, df, bid))
+        feed.writeStream.foreachBatch(lambda df, bid: _process_batch(spark, root, df, bid))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -111,11 +104,9 @@ def run_hourly_spend(spark: SparkSession, landing: str, root: str) -> DataFrame:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spend_report(spark, root)
+    return read_keyed(spark, f"{root}/report", sp.REPORT_SCHEMA)
 
 
-def spend_report(spark: SparkSession, root: str) -> DataFrame:
-    latest = sp.latest_version(spark, f"{root}/report")
-    if latest is None:
-        return spark.createDataFrame([], "account_id bigint, log_ts timestamp_ntz, amount bigint")
-    return spark.read.parquet(latest)
+def run_hourly_spend(spark: SparkSession, landing: str, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """:func:`run_spend_stream` over the feed's files in ``landing``."""
+    return run_spend_stream(read_feed_stream(spark, landing, files_per_batch), root)

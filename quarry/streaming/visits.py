@@ -6,18 +6,19 @@ HyperLogLog sketch (16,384 registers) per window in the state store, so the
 state per window has a fixed size whatever the traffic. Repeated rows of a
 visit cannot change a distinct count, so they need no de-duplication state.
 Updated windows are upserted into a keyed result table after every
-micro-batch; the table is versioned by batch id, so a replayed batch
-rewrites the same version.
+micro-batch, which rewrites only the dates it touches; the table is versioned
+by batch id, so a replayed batch rewrites the same version.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.columns import utc_instant, utc_wall_clock
 from quarry.operators import distinct as dc
 from quarry.operators import layout
-from quarry.operators import spend as sp
+from quarry.operators.keyed import read_keyed, upsert
 from quarry.session import table_path
 
 VISITS_SCHEMA = (
@@ -36,42 +37,29 @@ def read_visits_stream(spark: SparkSession, path: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def _instant(ntz: Column) -> Column:
-    """The instant whose UTC wall-clock time is the zone-less ``ntz``."""
-    return F.concat(ntz.cast("string"), F.lit("+00:00")).cast("timestamp")
-
-
-def _wall_clock(instant: Column) -> Column:
-    """UTC wall-clock time of ``instant``, without zone. No session time zone
-    takes part, so hours that a clock shows twice stay apart."""
-    seconds = (F.unix_micros(instant).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
-
-
 def windowed_visitors(visits: DataFrame, duration: str, by: list[str]) -> DataFrame:
     """Estimated distinct non-null user_id per window (and ``by``) with an
     event-time watermark trailing the newest ts by one day. Watermarks need
     zoned time, so ts is read as UTC; windows align to the UTC clock."""
-    timed = visits.withColumn("event_time", _instant(F.col("ts"))).withWatermark("event_time", LATENESS)
+    timed = visits.withColumn("event_time", utc_instant(F.col("ts"))).withWatermark("event_time", LATENESS)
     w = timed.groupBy(F.window("event_time", duration).alias("w"), *by)
     return w.agg(dc.hll_estimate("user_id").alias("users")).select(
-        *by, _wall_clock(F.col("w.start")).alias("window_start"), F.col("users").cast("bigint").alias("users")
+        *by, utc_wall_clock(F.col("w.start")).alias("window_start"), F.col("users").cast("bigint").alias("users")
     )
 
 
-def run_keyed_updates(stream: DataFrame, root: str, keys: list[str]) -> DataFrame:
+def run_window_updates(stream: DataFrame, root: str, keys: list[str]) -> DataFrame:
     """Run ``stream`` in update mode until the available input is processed,
-    upserting each batch's updated rows into the keyed table under ``root``
-    (checkpoint included). Returns the table's newest version."""
+    upserting each batch's updated windows into the keyed table under ``root``
+    (checkpoint included). Returns the table."""
     spark = stream.sparkSession
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        sp.upsert_versioned(spark, f"{root}/table", batch, keys, batch_id + 1)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert(spark, f"{root}/table", batch, keys, F.to_date("window_start"), batch_id + 1)
 
     q = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        .foreachBatch(write)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -79,20 +67,19 @@ def run_keyed_updates(stream: DataFrame, root: str, keys: list[str]) -> DataFram
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    latest = sp.latest_version(spark, f"{root}/table")
-    return spark.read.parquet(latest)
+    return read_keyed(spark, f"{root}/table", stream.schema)
 
 
 def page_live_visitors(spark: SparkSession, visits_path: str, root: str) -> DataFrame:
     """(page, window_start, users) over 10-minute windows."""
     stream = windowed_visitors(read_visits_stream(spark, visits_path), "10 minutes", ["page"])
-    return run_keyed_updates(stream, root, ["page", "window_start"])
+    return run_window_updates(stream, root, ["page", "window_start"])
 
 
 def online_visitors(spark: SparkSession, visits_path: str, root: str) -> DataFrame:
     """(window_start, users) over 5-minute windows."""
     stream = windowed_visitors(read_visits_stream(spark, visits_path), "5 minutes", [])
-    return run_keyed_updates(stream, root, ["window_start"])
+    return run_window_updates(stream, root, ["window_start"])
 
 
 def land_by_date(spark: SparkSession, visits_path: str, landing: str, checkpoint: str) -> None:

@@ -1,9 +1,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import spend
-from quarry.sources.transactions import FEED_SCHEMA, bad_messages, valid_transactions
+from quarry.sources.transactions import FEED_SCHEMA, bad_messages, from_kafka, valid_transactions
 
 
 def _feed(spark, payloads, start=dt.datetime(2026, 3, 1, 12)):
@@ -60,3 +61,13 @@ def test_overflowing_sum_raises(spark):
 
     with pytest.raises(Exception):
         hourly_spend(valid_transactions(feed)).collect()
+
+
+def test_kafka_columns_become_the_feed(spark):
+    row = (bytearray(b"k"), bytearray(b"1,10,2026-03-01 12:00:00"), "topic", 3, 42)
+    kafka = spark.createDataFrame([row], "key binary, value binary, topic string, partition int, offset long")
+    feed = from_kafka(kafka.withColumn("timestamp", F.lit("2026-03-01 12:00:01.5+00:00").cast("timestamp")))
+    assert feed.schema.simpleString() == spark.createDataFrame([], FEED_SCHEMA).schema.simpleString()
+    assert [tuple(r) for r in valid_transactions(feed).collect()] == [
+        (3, 42, dt.datetime(2026, 3, 1, 12, 0, 1, 500000), 1, 10, dt.datetime(2026, 3, 1, 12))
+    ]

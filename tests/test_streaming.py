@@ -9,7 +9,7 @@ from quarry.operators.traffic import traffic_totals
 from quarry.plans import spend
 from quarry.session import table
 from quarry.sources.traffic import valid_usage
-from quarry.sources.transactions import valid_transactions
+from quarry.sources.transactions import FEED_SCHEMA, valid_transactions
 from quarry.streaming import spend as spend_stream
 from quarry.streaming import traffic as traffic_stream
 from tests.oracle import assert_same_rows, spark_rows
@@ -79,3 +79,36 @@ def test_spend_stream_law(spark, sf001, tmp_path):
     reported = report.agg(F.sum("amount")).first()[0]
     late_sum = late.agg(F.sum("amount")).first()[0] or 0
     assert reported + late_sum + open_sum == total
+
+
+def test_message_delivered_again_counts_once(spark, tmp_path):
+    """A copy in a later batch, and one after a restart, change no total."""
+    landing, job = str(tmp_path / "l"), str(tmp_path / "j")
+    day = dt.datetime(2026, 3, 1)
+
+    def land(*messages):
+        rows = [("k", 0, offset, day + dt.timedelta(hours=11, seconds=at), f"7,{amount},2026-03-01 {time}") for at, offset, amount, time in messages]
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+
+    first = (0, 1, 10, "10:10:00")
+    land(first)
+    land((1, *first[1:]), (2, 2, 5, "10:20:00"))
+    spend_stream.run_hourly_spend(spark, landing, job, files_per_batch=1)
+    land((3, *first[1:]), (4, 3, 1, "12:00:00"))
+    report = spend_stream.run_hourly_spend(spark, landing, job)
+    assert _rows(report) == _rows(spark.createDataFrame([(7, day + dt.timedelta(hours=10), 15)], "a long, t timestamp_ntz, n long"))
+    land((5, *first[1:]), (6, 4, 1, "14:00:00"))
+    assert [r.amount for r in spend_stream.run_hourly_spend(spark, landing, job).orderBy("log_ts").collect()] == [15, 1]
+
+
+def test_log_file_delivered_again_counts_once(spark, tmp_path):
+    landing, job = str(tmp_path / "l"), str(tmp_path / "j")
+
+    def land(name, up):
+        row = (name, 0, f"1\t13000000000\t{up}\t2\t200")  # a made-up log line
+        spark.createDataFrame([row], traffic_stream.LINES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        return [tuple(r) for r in traffic_stream.run_traffic_totals(spark, landing, job).collect()]
+
+    assert land("a.log", 5) == [("13000000000", 5, 2, 7)]
+    assert land("a.log", 5) == [("13000000000", 5, 2, 7)]
+    assert land("b.log", 1) == [("13000000000", 6, 4, 10)]

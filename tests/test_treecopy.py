@@ -73,3 +73,38 @@ def test_rejects_bad_arguments(spark, tmp_path):
         cp.copy_tree(spark, src, str(tmp_path / "dst"), str(tmp_path / "w"), max_tasks=0)
     with pytest.raises(ValueError):
         cp.copy_tree(spark, src, src + "/inner", str(tmp_path / "w"))
+
+
+def test_rejects_other_spellings_of_a_target_inside(spark, tmp_path):
+    src = _tree(tmp_path / "src")
+    for target in (f"file:{src}/inner", f"{tmp_path}/other/../src/inner", f"file://{src}"):
+        with pytest.raises(ValueError):
+            cp.copy_tree(spark, src, target, str(tmp_path / "w"))
+
+
+def test_copy_that_breaks_off_leaves_the_target_alone(tmp_path):
+    class Breaking:
+        """A source whose connection is lost after the first bytes."""
+
+        def open_input_stream(self, path, compression):
+            return self
+
+        def __enter__(self):
+            self.reads = iter([b"half"])
+            return self
+
+        def __exit__(self, *error):
+            return None
+
+        def read(self, size):
+            try:
+                return next(self.reads)
+            except StopIteration:
+                raise OSError("connection lost") from None
+
+    local, _ = cp.filesystem(str(tmp_path))
+    (tmp_path / "kept").write_bytes(b"old")
+    for name in ("kept", "new"):
+        with pytest.raises(OSError, match="connection lost"):
+            cp.copy_file(Breaking(), "x", local, str(tmp_path / name))
+    assert [p.name for p in tmp_path.iterdir()] == ["kept"] and (tmp_path / "kept").read_bytes() == b"old"
