@@ -84,6 +84,6 @@ def upsert(
         # Even files: small parts share a task, a large one is split.
         merged.hint("rebalance", "_part").write.mode("overwrite").partitionBy("_part").parquet(f"{root}/versions/v={version}")
     parts |= dict.fromkeys(touched, version)
-    rows = spark.createDataFrame(list(parts.items()), "part string, version bigint")
-    rows.coalesce(1).write.mode("overwrite").parquet(f"{root}/parts/v={version}")
+    rows = spark.createDataFrame(list(parts.items()), "part string, version bigint").coalesce(1)
+    rows.write.mode("overwrite").parquet(f"{root}/parts/v={version}")
     return _read_parts(spark, root, parts, schema)

@@ -22,7 +22,7 @@ from quarry.sources.traffic import invalid_lines, valid_usage
 
 LINES_SCHEMA = "file_name string, byte_offset bigint, line string"
 TOTALS_SCHEMA = "phone string, up bigint, down bigint, total bigint"
-PHONE_PARTS = 64
+PHONE_PARTS = 16
 
 
 def add_totals(current: DataFrame, batch: DataFrame) -> DataFrame:
