@@ -15,6 +15,17 @@ from quarry.functions.columns import strict_bigint
 LINE_KEY = ["file_name", "byte_offset"]
 
 
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines (file_name, byte_offset, line) of the raw log files under
+    ``path``. Spark's text reader gives no true offset; a number that no other
+    line of this read has stands in for it, so repeated lines all count."""
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.monotonically_increasing_id().alias("byte_offset"),
+        F.col("value").alias("line"),
+    )
+
+
 def parse_traffic_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``phone``, ``up``, ``down`` and ``valid`` to a DataFrame of log lines.
 

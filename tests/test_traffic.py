@@ -2,7 +2,7 @@ import pytest
 
 from quarry.operators.traffic import traffic_totals
 from quarry.plans import traffic
-from quarry.sources.traffic import invalid_lines, valid_usage
+from quarry.sources.traffic import invalid_lines, read_log_files, valid_usage
 from tests.oracle import assert_same_rows
 
 
@@ -44,3 +44,13 @@ def test_against_oracle(spark, folder, request):
     assert_same_rows(traffic.traffic_log_scan(spark, path), path, traffic.VALID_TRAFFIC_LINES_SQL)
     assert_same_rows(traffic.traffic_bad_lines(spark, path), path, traffic.INVALID_TRAFFIC_LINES_SQL)
     assert_same_rows(traffic.traffic_usage_report(spark, path), path, traffic.TRAFFIC_TOTALS_SQL)
+
+
+def test_raw_log_files_are_read(spark, tmp_path):
+    line = "1\t13000000000\t5\t2\t200\t\t"  # a made-up log line
+    (tmp_path / "a.log").write_text(f"{line}\n{line}\n")
+    (tmp_path / "b.log").write_text(f"{line}\nbroken\n")
+    lines = read_log_files(spark, str(tmp_path))
+    totals = traffic_totals(valid_usage(lines)).collect()
+    assert [tuple(r) for r in totals] == [("13000000000", 15, 6, 21)]
+    assert [r.line for r in invalid_lines(lines).collect()] == ["broken"]
