@@ -36,9 +36,12 @@ def filler_text_scan_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filler_text_encode(spark: SparkSession, folder: str) -> DataFrame:
-    """Corpus lines in the filler format, also written as gzip text files."""
-    encoded = filler.encode_document_lines(filler.document_lines(table(spark, folder, "corpus")))
-    filler.write_text(encoded.select("value"), scratch_path(spark, "corpus-filler-text"), "gzip")
+    """Corpus lines in the filler format, also written as gzip text files.
+    Lines are encoded once and stored with their keys."""
+    out = scratch_path(spark, "corpus-filler-text")
+    filler.encode_document_lines(filler.document_lines(table(spark, folder, "corpus"))).write.parquet(f"{out}/lines")
+    encoded = spark.read.parquet(f"{out}/lines")
+    filler.write_text(encoded.select("value"), f"{out}/text", "gzip")
     return encoded
 
 
