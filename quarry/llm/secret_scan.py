@@ -24,8 +24,16 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX_KEY = r"[0-9a-f]{32,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 
-# Smallest window entropy in bits of a random string, by character class.
-LIMITS = ((r"^[0-9a-fA-F]+$", 3.1), (r"^[A-Za-z0-9+/_=-]+$", 3.9))
+# Window entropy in bits that about 99.5 % of random strings reach, by character
+# class; a string belongs to the first that fits. Strings of other form, such as
+# paths, need more, as words between separators vary almost as much as keys.
+LIMITS = (
+    (r"^[0-9a-fA-F]+$", 2.8),
+    (r"^([a-z2-7]+|[A-Z2-7]+)=*$", 3.25),
+    (r"^([a-z0-9]+|[A-Z0-9]+)=*$", 3.3),
+    (r"^(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9]*([+/_-][A-Za-z0-9]*){0,3}=*$", 3.55),
+    (r"^[A-Za-z0-9+/_=-]+$", 3.9),
+)
 
 # Long strings that are no secrets: identifiers in UUID form, placeholders,
 # runs without both digits and letters, and paths of plain words.

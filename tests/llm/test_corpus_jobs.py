@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import string
 from collections import defaultdict
 
 import numpy as np
@@ -143,6 +144,19 @@ def test_secrets_and_entropy(spark):
     assert peak == pytest.approx(max(window(word[k : k + 20]) for k in range(len(word) - 19)))
 
 
+@pytest.mark.parametrize(
+    "alphabet, length",
+    [(string.ascii_uppercase + "234567", 24), (string.ascii_lowercase + string.digits, 24), (string.ascii_letters + string.digits, 20), (string.ascii_letters + string.digits + "+/", 20)],
+)
+def test_random_keys_of_every_alphabet_are_found(spark, alphabet, length):
+    # Made-up keys; those without a digit count as words.
+    rng = random.Random(6)
+    keys = ["".join(rng.choices(alphabet, k=length)) for _ in range(1000)]
+    keys = [(k,) for k in keys if re.search("[0-9]", k)]
+    found = spark.createDataFrame(keys, "key string").where(secret_scan.looks_random(F.col("key"))).count()
+    assert found >= 0.98 * len(keys)
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(3)
     rows = [(k, rng.choice(["a", "b", "b", "b", None]), rng.randint(0, 90)) for k in range(500)] + [(900, "empty", 0)]
