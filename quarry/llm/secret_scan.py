@@ -35,16 +35,20 @@ LIMITS = (
     (r"^[A-Za-z0-9+/_=-]+$", 3.9),
 )
 
-# Long strings that are no secrets: identifiers in UUID form, placeholders,
-# runs without both digits and letters, and paths of plain words.
+# Long strings that are no secrets: identifiers in UUID form, runs without both
+# digits and letters, and paths of plain words.
 ALLOWED = (
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"(?i)example|sample|placeholder|changeme|xxxx",
+    r"^[/_=-]*[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}[/_=-]*$",
     r"^[^0-9]*$",
     r"^[^A-Za-z]*$",
     r"^/?([A-Za-z]+[/_-])+[A-Za-z]*[0-9]{0,4}$",
 )
 
+# What stands between separators and names itself a placeholder, and the key that
+# cloud manuals print as an example, which holds separators itself.
+PLACEHOLDER = r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY|(?i)(?<![A-Za-z0-9+])[A-Za-z0-9+]*(?:example|sample|placeholder|changeme|xxxx)[A-Za-z0-9+]*"
+SEPARATOR = r"[/_=-]"
+
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -107,7 +111,18 @@ def peak_entropy(text: Column, window: int = 20) -> Column:
 
 
 def looks_random(text: Column) -> Column:
-    """Whether a candidate is no allowed string and reaches its class's entropy."""
+    """Whether any of a candidate looks random once its placeholders are gone.
+
+    What stands between placeholders is judged as it is, since keys may hold
+    separators, and also part by part, since keys may be joined to words."""
+    rest = F.split(text, PLACEHOLDER, -1)
+    parts = F.flatten(F.transform(rest, lambda r: F.split(r, SEPARATOR, -1)))
+    pieces = F.filter(F.array_distinct(F.concat(rest, parts)), lambda p: F.char_length(p) >= 20)
+    return F.exists(pieces, _is_random)
+
+
+def _is_random(text: Column) -> Column:
+    """Whether a string is not allowed and reaches its class's entropy."""
     limit = F.lit(99.0)
     for pattern, bits in reversed(LIMITS):
         limit = F.when(text.rlike(pattern), bits).otherwise(limit)

@@ -157,6 +157,15 @@ def test_random_keys_of_every_alphabet_are_found(spark, alphabet, length):
     assert found >= 0.98 * len(keys)
 
 
+def test_keys_joined_to_placeholders_are_found(spark):
+    # Made-up keys, and the example key of cloud manuals.
+    key = "Zx8kQ2vR7pLm4TnW9sBd3Yh"
+    joined = [f"/sample-app/{key}", f"example_key={key}", f"{key}-placeholder", "example_key=Zx8kQ2vR7pL/m4TnW9sBd3Yh"]
+    fake = [f"example{key}", "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "sample-550e8400-e29b-41d4-a716-446655440000", "/sample-app/changeme-xxxxxxxx1"]
+    rows = spark.createDataFrame([(t,) for t in joined + fake], "text string")
+    assert {r.text for r in rows.where(secret_scan.looks_random(F.col("text"))).collect()} == set(joined)
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(3)
     rows = [(k, rng.choice(["a", "b", "b", "b", None]), rng.randint(0, 90)) for k in range(500)] + [(900, "empty", 0)]
