@@ -74,13 +74,13 @@ def _hash_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _first_meeting(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The bucket to which a pair belongs, of all in which it meets: one that is
-    the own bucket of one of them, in the first table, the smaller of two."""
-    none = np.iinfo(np.int64).max
-    for_a = np.where((a[:, :, :1] == b).any(2), a[:, :, 0], none)
-    for_b = np.where((b[:, :, :1] == a).any(2), b[:, :, 0], none)
-    meets = np.minimum(for_a, for_b)
-    return meets[np.arange(len(meets)), (meets != none).argmax(1)]
+    """The bucket to which a pair belongs: the smallest of all in which it meets,
+    whether these are own buckets or further probes."""
+    first = np.full(len(a), np.iinfo(np.int64).max)
+    for t, p in np.ndindex(a.shape[1:]):
+        shared = (a[:, t, p, None] == b[:, t]).any(1)
+        first = np.where(shared, np.minimum(first, a[:, t, p]), first)
+    return first
 
 
 def _linked(x: np.ndarray, keys: np.ndarray, block: np.ndarray, low: int, high: int, key: int, least: float) -> tuple[np.ndarray, np.ndarray]:

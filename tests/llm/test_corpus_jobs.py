@@ -130,6 +130,13 @@ def test_embedding_links_match_all_pairs(spark):
     assert got[405].component_id == 0 and all(got[k].kept and got[k].n_links == 0 for k in range(900, 904))
 
 
+def test_every_meeting_belongs_to_one_bucket():
+    # Own buckets come first; the first pair meets only in further probes.
+    a = np.array([[[1, 2, 3], [4, 5, 6]], [[1, 2, 3], [4, 5, 6]]])
+    b = np.array([[[7, 3, 2], [8, 9, 5]], [[7, 8, 9], [4, 6, 5]]])
+    assert embedding_dedup._first_meeting(a, b).tolist() == embedding_dedup._first_meeting(b, a).tolist() == [2, 4]
+
+
 def test_secrets_and_entropy(spark):
     # Made-up credentials.
     texts = ['é token: "Ab1defgh"', "secret=abc AKIA" + "Z9" * 8, "id " + "0a" * 16, "see Zx8kQ2vR7pLm4TnW9sBd3Yh!", "550e8400-e29b-41d4-a716-446655440000", None]
