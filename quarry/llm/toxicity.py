@@ -123,11 +123,13 @@ class Likeness:
         return np.concatenate(parts)
 
     def _spaced(self, data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Runs of at least four single letters, each read as one word."""
-        single = np.append(words.ends - words.starts == 1, False)
-        single[words.first[1:-1]] &= False
-        edge = np.flatnonzero(np.diff(np.append(False, single).astype(np.int8)))
-        runs = [(a, b) for a, b in edge.reshape(-1, 2) if b - a >= 4]
+        """Runs of at least four single letters in one text, each read as one word."""
+        single = np.concatenate([[False], words.ends - words.starts == 1, [False]])
+        cut = np.zeros(len(single) - 1, bool)
+        cut[words.first] = True
+        begin = np.flatnonzero(single[1:] & (cut | ~single[:-1]))
+        end = np.flatnonzero(single[:-1] & (cut | ~single[1:]))
+        runs = [(a, b) for a, b in zip(begin, end) if b - a >= 4]
         spelled = [data[words.starts[a:b]].tobytes().decode("ascii", "ignore") for a, b in runs]
         return np.array([a for a, _ in runs], np.int64), word_likeness(spelled, self.table)
 

@@ -213,6 +213,13 @@ def test_languages_of_mixed_and_empty_text():
     assert got.field("lang").to_pylist() == ["en", "de", "und", "und", "und"]
 
 
+def test_spaced_letters_score_alike_at_any_place():
+    # Made-up texts; "grob" stands for an insult.
+    like = toxicity.Likeness(["grob"])
+    found = like(pa.array(["g r o b", "g r o b", "a b", "g r o b", "", "g r", "o b"]))
+    assert (found[:, 0] > 0.9).tolist() == [True, True, False, True, False, False, False]
+
+
 def test_toxicity_sees_through_gaps():
     rng = random.Random(5)
     # Made-up texts; "grobnik" stands for an insult.
