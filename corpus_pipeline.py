@@ -15,15 +15,20 @@ from quarry.llm import decontamination, language_id, secret_scan, shingle_join,
 from quarry.llm.tables import written
 from quarry.session import table
 
-# Mean word probability below which a text is in no known language.
-LEAST_SCORE = 0.35
+# Mean probability of the words' likeliest languages below which a text is in no
+# known language.
+LEAST_CLARITY = 0.35
 
 
 def known_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without letters or in no language of the corpus."""
-    identify = language_id.identifier(documents, language_id.train(documents))
-    found = identify("text")
-    return documents.where((found["lang"] != language_id.UNKNOWN) & (found["score"] >= LEAST_SCORE))
+    """Drops documents without letters or in no language of the corpus.
+
+    Text in several known languages stays. Where no language is labelled, all
+    documents with letters stay."""
+    model = language_id.train(documents)
+    found = language_id.identifier(documents, model)("text")
+    known = F.lit(model.languages == [language_id.UNKNOWN]) | (found["lang"] != language_id.UNKNOWN)
+    return documents.where(known & (found["clarity"] >= LEAST_CLARITY))
 
 
 def single_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

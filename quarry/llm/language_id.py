@@ -137,9 +137,9 @@ def fit(texts: list[str], labels: list[str], lexicon_size: int = 300, words: int
 
 
 def label_texts(texts: pa.Array, model: Model, table: WordTable) -> pa.Array:
-    """Language and score of every text."""
+    """Language, score and clarity of every text."""
     switch, names = np.exp(model.switches), np.array(model.languages, dtype=object)
-    languages, scores = [], []
+    languages, scores, clarity = [], [], []
     for _, data, at in blocks(*text_bytes(texts), 1 << 24):
         parts = [(find_words(d, a, WORD_BYTES), d) for _, d, a in blocks(data, at)]
         rows = np.concatenate([table(d, w) for w, d in parts])
@@ -147,13 +147,16 @@ def label_texts(texts: pa.Array, model: Model, table: WordTable) -> pa.Array:
         real, rows = rows[:, -1], np.ascontiguousarray(rows[:, :-1])
         found = marginals(rows, switch, first)[0] * real[:, None]
         sums = np.diff(np.concatenate([np.zeros((1, len(names))), np.cumsum(found, 0, "f8")])[first], axis=0)
+        clear = np.diff(np.append(0, np.cumsum(found.max(1), dtype="f8"))[first])
         letters = np.diff(np.append(0, np.cumsum(real, dtype="f8"))[first])
         best = sums.argmax(1)
         languages.append(np.where(letters > 0, names[best], UNKNOWN))
         scores.append(np.clip(sums[np.arange(len(best)), best] / np.maximum(letters, 1), 0, 1))
+        clarity.append(np.clip(clear / np.maximum(letters, 1), 0, 1))
     if not languages:
-        return pa.array([], pa.struct([("lang", pa.string()), ("score", pa.float64())]))
-    return pa.StructArray.from_arrays([pa.array(np.concatenate(languages), pa.string()), pa.array(np.concatenate(scores), pa.float64())], ["lang", "score"])
+        return pa.array([], pa.struct([("lang", pa.string()), ("score", pa.float64()), ("clarity", pa.float64())]))
+    columns = [pa.array(np.concatenate(languages), pa.string()), pa.array(np.concatenate(scores), pa.float64()), pa.array(np.concatenate(clarity), pa.float64())]
+    return pa.StructArray.from_arrays(columns, ["lang", "score", "clarity"])
 
 
 def word_scores(model: Model):
@@ -186,15 +189,17 @@ def train(documents: DataFrame, per_language: int = 300, max_chars: int = 20_000
 
 
 def identifier(documents: DataFrame, model: Model):
-    """A function of a text column to a struct of ``lang`` and ``score``.
+    """A function of a text column to a struct of ``lang``, ``score`` and
+    ``clarity``.
 
     ``lang`` is the language with most of the text, summed over its words, and
-    ``score`` its mean probability. Null text and text without letters give
-    ``und`` and 0."""
+    ``score`` its mean probability. ``clarity`` is the mean probability of each
+    word's own likeliest language, which mixed text does not lower. Null text
+    and text without letters give ``und`` and 0."""
     held = documents.sparkSession.sparkContext.broadcast(model)
     tables: dict[str, WordTable] = {}
 
-    @F.arrow_udf("struct<lang:string,score:double>")
+    @F.arrow_udf("struct<lang:string,score:double,clarity:double>")
     def identify(texts: pa.Array) -> pa.Array:
         if "words" not in tables:
             tables["words"] = WordTable(word_scores(held.value))

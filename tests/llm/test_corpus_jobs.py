@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import (
     chat_format,
     decontamination,
@@ -213,6 +214,14 @@ def test_languages_of_mixed_and_empty_text():
     assert got.field("lang").to_pylist() == ["en", "de", "und", "und", "und"]
 
 
+def test_text_in_many_languages_and_unlabelled_text_stay(spark):
+    said = {"en": "the house and the garden with roses ", "de": "das haus und der garten mit blumen ", "fr": "une maison avec les jardins fleuris ", "fi": "talo ja puutarha jossa kukkia kasvaa "}
+    rows = [(k, text * 9, lang) for k, (lang, text) in enumerate(said.items())] + [(4, "".join(said.values()) * 5, None), (5, "12 !", None), (6, None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for frame in (documents, documents.withColumn("lang", F.lit(None).cast("string"))):
+        assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, frame, "").collect()) == [0, 1, 2, 3, 4]
+
+
 def test_spaced_letters_score_alike_at_any_place():
     # Made-up texts; "grob" stands for an insult.
     like = toxicity.Likeness(["grob"])
