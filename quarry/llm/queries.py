@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat_format, decontamination, embedding_dedup, language_id, passage_dedup, secret_scan, shingle_join, source_mixing, toxicity, url_filter
+from quarry.llm import (
+    chat_format,
+    decontamination,
+    embedding_dedup,
+    language_id,
+    merkle,
+    passage_dedup,
+    secret_scan,
+    shingle_join,
+    source_mixing,
+    toxicity,
+    url_filter,
+)
 from quarry.llm.tables import written
 from quarry.session import table
 
@@ -115,3 +127,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of all documents by source, and a trial of it.
+
+    Half of the documents are checked as if their line breaks had been lost: the
+    path of such a document must not lead to the root."""
+    documents = table(spark, folder, "documents")
+    damaged = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    whole, shown = (merkle.record_digest("doc_id", "source", "lang", "n_chars", text) for text in (F.col("text"), damaged))
+    records = documents.select("doc_id", "source", whole.alias("leaf"), shown.alias("shown"))
+    found = merkle.manifest(records, group="source", order="doc_id")
+    folded = merkle.folded_root(F.col("shown"), F.col("path"))
+    return found.select(
+        "doc_id",
+        *(merkle.hex_text(F.col(c)).alias(c) for c in ("leaf", "subroot", "root")),
+        merkle.path_digest(F.col("path")).alias("proof_sha256"),
+        merkle.hex_text(folded).alias("folded_root"),
+        (folded == F.col("root")).alias("verified"),
+    )
