@@ -6,6 +6,8 @@ its whole table and reduce what it gives to a compact, comparable result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,13 @@ from quarry.llm import (
     secret_scan,
     shingle_join,
     source_mixing,
+    token_alignment,
+    token_files,
     toxicity,
     url_filter,
 )
 from quarry.llm.tables import written
-from quarry.session import table
+from quarry.session import scratch_path, table
 
 URL_RULES = [
     url_filter.Rule("block", "net"),
@@ -147,3 +151,29 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
         merkle.hex_text(folded).alias("folded_root"),
         (folded == F.col("root")).alias("verified"),
     )
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The token ids of every document, written to token files and read back."""
+    path = scratch_path(spark, "document-tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_tokens(table(spark, folder, "documents"), path, tokenizer, end_id=2)
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    groups = written(token_alignment.align(table(spark, folder, "documents"), *files), "token-groups")
+    ids = [F.flatten(f"groups.{side}") for side in "ab"]
+    sides = F.transform("groups", lambda g: F.concat_ws("|", *(F.array_join(g[side].cast("array<string>"), ",") for side in "ab")))
+    number = F.size("groups").cast("long")
+    shown = groups.select(
+        "doc_id",
+        *(F.size(i).cast("long").alias(f"n_{side}") for i, side in zip(ids, "ab")),
+        number.alias("n_groups"),
+        number.alias("n_links"),
+        F.when(number > 0, F.sha2(F.array_join(sides, ";"), 256)).otherwise("").alias("groups_sha256"),
+    )
+    scores = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")]
+    return shown.join(token_alignment.score_documents(groups), "doc_id", "left").select("doc_id", "n_a", "n_b", "n_groups", "n_links", *scores, "groups_sha256")
