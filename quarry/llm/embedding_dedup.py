@@ -35,8 +35,8 @@ def hadamard(x: np.ndarray) -> np.ndarray:
 
 def buckets(x: np.ndarray, seed: int = 3) -> np.ndarray:
     """Bucket numbers by vector, table and probe; the first probe is the
-    vector's own bucket."""
-    width = 1 << max(1, (x.shape[1] - 1).bit_length())
+    vector's own bucket. Vectors of different lengths share none."""
+    length, width = x.shape[1], 1 << max(1, (x.shape[1] - 1).bit_length())
     x = np.pad(x, ((0, 0), (0, width - x.shape[1])))
     rng, rows = np.random.default_rng(seed), np.arange(len(x))
     found = np.empty((len(x), TABLES, PROBES), np.uint64)
@@ -59,7 +59,7 @@ def buckets(x: np.ndarray, seed: int = 3) -> np.ndarray:
             codes = own.copy()
             if p:
                 codes[rows, order[:, p - 1]] = others[rows, order[:, p - 1]]
-            key = np.full(len(x), width * TABLES + t, np.uint64)
+            key = np.full(len(x), length * TABLES + t, np.uint64)
             for h in range(HASHES):
                 key = mixed(key * np.uint64(2 * width) + codes[:, h].astype(np.uint64))
             found[:, t, p] = key

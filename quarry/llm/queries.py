@@ -164,16 +164,16 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def token_links(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document."""
     files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
-    groups = written(token_alignment.align(table(spark, folder, "documents"), *files), "token-groups")
-    ids = [F.flatten(f"groups.{side}") for side in "ab"]
-    sides = F.transform("groups", lambda g: F.concat_ws("|", *(F.array_join(g[side].cast("array<string>"), ",") for side in "ab")))
-    number = F.size("groups").cast("long")
-    shown = groups.select(
+    aligned = written(token_alignment.align(table(spark, folder, "documents"), *files), "aligned-tokens", compression="zstd")
+    size = {c: (F.octet_length(c) / 4).cast("long") for c in token_alignment.SIDES}
+    digest = F.arrow_udf(token_alignment.group_digests, "string")
+    shown = aligned.select(
         "doc_id",
-        *(F.size(i).cast("long").alias(f"n_{side}") for i, side in zip(ids, "ab")),
-        number.alias("n_groups"),
-        number.alias("n_links"),
-        F.when(number > 0, F.sha2(F.array_join(sides, ";"), 256)).otherwise("").alias("groups_sha256"),
+        size["a"].alias("n_a"),
+        size["b"].alias("n_b"),
+        size["a_sizes"].alias("n_groups"),
+        size["a_sizes"].alias("n_links"),
+        digest(*token_alignment.SIDES).alias("groups_sha256"),
     )
     scores = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")]
-    return shown.join(token_alignment.score_documents(groups), "doc_id", "left").select("doc_id", "n_a", "n_b", "n_groups", "n_links", *scores, "groups_sha256")
+    return shown.join(token_alignment.score_documents(aligned), "doc_id", "left").select("doc_id", "n_a", "n_b", "n_groups", "n_links", *scores, "groups_sha256")

@@ -41,7 +41,7 @@ ALLOWED = (
     r"^[/_=-]*[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}[/_=-]*$",
     r"^[^0-9]*$",
     r"^[^A-Za-z]*$",
-    r"^/?([A-Za-z]+[/_-])+[A-Za-z]*[0-9]{0,4}$",
+    r"^/?(?:[A-Za-z]++[/_-])++[A-Za-z]*+[0-9]{0,4}$",
 )
 
 # What stands between separators and names itself a placeholder, and the key that
@@ -49,6 +49,9 @@ ALLOWED = (
 PLACEHOLDER = r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY|(?i)(?<![A-Za-z0-9+])[A-Za-z0-9+]*(?:example|sample|placeholder|changeme|xxxx)[A-Za-z0-9+]*"
 SEPARATOR = r"[/_=-]"
 
+# Matches whose spans are gathered at a time.
+BLOCK = 256
+
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -68,7 +71,14 @@ def _spans(text: Column, pattern: str, kind: str, keep=None) -> Column:
         counts = part["hit"].isNotNull() if keep is None else part["hit"].isNotNull() & keep(part["hit"])
         return F.struct(end.alias("at"), F.when(counts, F.concat(acc["found"], span)).otherwise(acc["found"]).alias("found"))
 
-    found = F.aggregate(parts, start, step, lambda acc: acc["found"])
+    def block(acc: Column, number: Column) -> Column:
+        # A one-element array binds the spans of the block to a name.
+        inner = F.aggregate(F.slice(parts, number * BLOCK + 1, BLOCK), F.struct(acc["at"].alias("at"), start["found"].alias("found")), step)
+        return F.element_at(F.transform(F.array(inner), lambda b: F.struct(b["at"].alias("at"), F.concat(acc["found"], F.array(b["found"])).alias("found"))), 1)
+
+    # Arrays are copied when they grow, so spans are gathered in blocks.
+    blocks = F.sequence(F.lit(0), F.floor(F.size(parts) / BLOCK).cast("int"))
+    found = F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("found")), block, lambda acc: F.flatten(acc["found"]))
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPAN))
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from quarry.session import scratch_path
 
 
-def written(frame: DataFrame, purpose: str) -> DataFrame:
+def written(frame: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """``frame`` written once below the shared checkpoint folder and read back.
 
     This cuts the lineage, survives lost executors, and gives later joins the
     real size of the table."""
     spark: SparkSession = frame.sparkSession
     path = scratch_path(spark, purpose)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 

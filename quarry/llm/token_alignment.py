@@ -10,24 +10,26 @@ that are done leave the vector.
 from __future__ import annotations
 
 import functools
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import small_side, written
-from quarry.llm.token_table import BLOCK, PIECES, joined, load_tokenizer, packed, spaced_pieces
-from quarry.llm.word_hash import WordTable, blocks, text_bytes
+from quarry.llm.tables import written
+from quarry.llm.token_table import BLOCK, TokenTable, load_tokenizer, spaced_pieces
+from quarry.llm.word_hash import blocks, text_bytes
 
 # Pieces of a text that one pair of pointers walks through. Longer texts are
 # walked by several pairs, as every piece ends in both.
 STRETCH = 256
 
-GROUP = pa.struct([("a", pa.list_(pa.int32())), ("b", pa.list_(pa.int32()))])
-FOUND = "a array<int>, b array<int>"
+# Little-endian unsigned 32-bit integers: all ids, and how many each group has.
+SIDES = ["a", "b", "a_sizes", "b_sizes"]
 
 
 def byte_characters() -> dict[str, int]:
@@ -66,23 +68,21 @@ def _piece_ids(model, blank: int, texts: list[str]) -> list[list[int]]:
 
 
 @functools.cache
-def _pair_table(a_path: str, b_path: str) -> WordTable:
+def _pair_table(a_path: str, b_path: str) -> TokenTable:
     """Ids of A and B for pieces of text; none where A or B changes the text."""
     tokenizer, a_bytes = load_tokenizer(a_path, plain=True), _byte_tokens(a_path)
     model, b_bytes, blank, _ = _piece_model(b_path)
 
-    def describe(pieces: list[str]) -> np.ndarray:
+    def describe(pieces: list[str]) -> list[list[list[int]]]:
         a = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         b = _piece_ids(model, blank, pieces)
-        rows = np.empty((len(pieces), 2), object)
         for k, piece in enumerate(pieces):
             data = piece.encode()
             if b"".join([a_bytes[i] for i in a[k]]) != data or b"".join([b_bytes[i] for i in b[k]]) != data:
                 a[k] = b[k] = []
-        rows[:, 0], rows[:, 1] = packed(a), packed(b)
-        return rows
+        return [a, b]
 
-    return WordTable(describe, PIECES)
+    return TokenTable(describe, sides=2)
 
 
 def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray, a_first: np.ndarray, b_first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,76 +105,158 @@ def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray, a_first: np.ndarray, b_f
     return np.sort(np.concatenate(cuts_a)), np.sort(np.concatenate(cuts_b))
 
 
-def _ends(ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return np.cumsum(sizes[ids])
-
-
-def _lists(ids: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, cuts + 1), pa.int32()), pa.array(ids.astype("i4")))
-
-
-def align_texts(texts: pa.Array, a_path: str, b_path: str) -> Iterator[pa.Array]:
-    """Groups of token ids of every text, block by block."""
-    a_sizes = np.array([len(t) for t in _byte_tokens(a_path)])
+def align_texts(texts: pa.Array, a_path: str, b_path: str) -> Iterator[list[pa.Array]]:
+    """The columns ``SIDES`` of all texts, block by block."""
+    a_lengths = np.array([len(t) for t in _byte_tokens(a_path)])
     _, content, _, whole = _piece_model(b_path)
-    b_sizes, table = np.array([len(t) for t in content]), _pair_table(a_path, b_path)
+    b_lengths, table = np.array([len(t) for t in content]), _pair_table(a_path, b_path)
     texts = texts.cast(pa.large_string())
     spaced = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), pc.if_else(pc.equal(texts, ""), None, texts), pa.scalar("", pa.large_string()))
     for _, data, at in blocks(*text_bytes(spaced), BLOCK):
         pieces = spaced_pieces(data, at, whole)
-        rows = table(data, pieces)
-        changed = np.append(0, np.cumsum([not r for r in rows[:, 0]]))[pieces.first]
-        lost = np.repeat(np.diff(changed) > 0, np.diff(pieces.first))
-        rows[lost] = b""
-        starts = np.unique(np.concatenate([pieces.first, np.arange(0, len(rows), STRETCH)]))
-        a, a_first = joined(rows[:, 0], starts)
-        b, b_first = joined(rows[:, 1], starts)
-        cut_a, cut_b = shared_ends(_ends(a, a_sizes), _ends(b, b_sizes), a_first, b_first)
-        groups = pa.StructArray.from_arrays([_lists(a, cut_a), _lists(b, cut_b)], fields=list(GROUP))
-        begin = np.searchsorted(cut_a, a_first[np.searchsorted(starts, pieces.first)])
-        yield pa.ListArray.from_arrays(pa.array(begin, pa.int32()), groups)
+        places = table.places(data, pieces)
+        changed = np.append(0, np.cumsum(np.diff(table.ends[0])[places] == 0))[pieces.first]
+        kept = np.repeat(np.diff(changed) == 0, np.diff(pieces.first))
+        first = np.append(0, np.cumsum(kept))[pieces.first]
+        places = places[kept]
+        starts = np.unique(np.concatenate([first, np.arange(0, len(places), STRETCH)]))
+        texts_at = np.searchsorted(starts, first)
+        a, a_first = table.joined(places, starts, 0)
+        b, b_first = table.joined(places, starts, 1)
+        cut_a, cut_b = shared_ends(np.cumsum(a_lengths[a]), np.cumsum(b_lengths[b]), a_first, b_first)
+        groups = np.searchsorted(cut_a, a_first[texts_at])
+        sizes = [np.diff(cut, prepend=-1) for cut in (cut_a, cut_b)]
+        yield [_packed(v, first) for v, first in ((a, a_first[texts_at]), (b, b_first[texts_at]), (sizes[0], groups), (sizes[1], groups))]
+
+
+def _packed(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer((4 * first).astype("i4")), pa.py_buffer(values.astype("<u4"))])
+
+
+def unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of packed integers, and where each row's begin and
+    the last one's end."""
+    column = column.cast(pa.large_binary())
+    at = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2] or b"", "<u4", int(at[-1] - at[0]) // 4, int(at[0])), (at - at[0]) // 4
+
+
+def _key(frame: DataFrame) -> str:
+    return f"doc_id {frame.schema['doc_id'].dataType.simpleString()}"
 
 
 def align(documents: DataFrame, a_path: str, b_path: str) -> DataFrame:
-    """``doc_id`` and ``groups`` of every document: an array of ``a`` and ``b``,
-    the ids by which the two tokenizers write the same bytes.
+    """How two tokenizers write the same bytes: ``doc_id, a, b, a_sizes, b_sizes``
+    for every document.
 
-    A is a byte-level tokenizer of the tokenizers library, B a sentencepiece model
-    that puts a space before texts; A gets the same space. Groups are as short as
-    they can be. Names of special tokens are ordinary text. A text that is null or
-    empty, or that either tokenizer changes, has no groups. Both files must be
-    readable by all executors."""
-    key = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}"
+    ``a`` and ``b`` hold all ids, ``a_sizes`` and ``b_sizes`` how many of them each
+    group has, as little-endian unsigned 32-bit integers (see :func:`unpacked`).
+    The tokens of a group spell the same bytes, and groups are as short as they can
+    be. A is a byte-level tokenizer of the tokenizers library, B a sentencepiece
+    model that puts a space before texts; A gets the same space. Names of special
+    tokens are ordinary text. A text that is null or empty, or that either tokenizer
+    changes, has no tokens. Both files must be readable by all executors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for groups in align_texts(batch.column("text"), a_path, b_path):
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(groups)), groups], ["doc_id", "groups"])
-                at += len(groups)
+            for columns in align_texts(batch.column("text"), a_path, b_path):
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(columns[0])), *columns], ["doc_id", *SIDES])
+                at += len(columns[0])
+
+    return documents.select("doc_id", "text").mapInArrow(run, f"{_key(documents)}, {', '.join(f'{c} binary' for c in SIDES)}")
 
-    return documents.select("doc_id", "text").mapInArrow(run, f"{key}, groups array<struct<{FOUND.replace(' array', ':array')}>>")
 
+def _parts(batch: pa.RecordBatch, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of about ``size`` ids of A, or of one longer document."""
+    at = unpacked(batch.column("a"))[1]
+    bounds = np.unique(np.concatenate([[0], np.searchsorted(at[:-1], np.arange(size, at[-1], size)), [len(batch)]]))
+    yield from (batch.slice(x, y - x) for x, y in zip(bounds[:-1], bounds[1:]))
 
-def last_pairs(groups: DataFrame) -> DataFrame:
-    """``doc_id, pair`` for the two tokens that end every group: A's id in the
-    upper and B's in the lower half of a long."""
-    last = F.transform("groups", lambda g: F.shiftleft(F.element_at(g["a"], -1).cast("long"), 32) + F.element_at(g["b"], -1))
-    return groups.select("doc_id", F.explode(last).alias("pair"))
 
+def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The two tokens that end each group, A's id in the upper and B's in the lower
+    half of an integer, and where each document's groups begin and the last one's
+    end."""
+    (a, _), (b, _), (a_sizes, first), (b_sizes, _) = (unpacked(batch.column(c)) for c in SIDES)
+    return (a[np.cumsum(a_sizes) - 1].astype("i8") << 32) | b[np.cumsum(b_sizes) - 1], first
 
-def count_pairs(groups: DataFrame) -> DataFrame:
-    """How often each ``pair`` of tokens ends together in all documents: its
+
+def count_pairs(aligned: DataFrame) -> DataFrame:
+    """How often each ``pair`` of tokens ends a group in all documents: its
     ``count``, and whether it is ``best``, the highest of its B token."""
-    counts = written(last_pairs(groups).groupBy("pair").agg(F.count("*").alias("count")), "token-pairs")
-    token = F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _parts(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.unique(_pairs(part)[0], return_counts=True)], ["pair", "times"])
+
+    counts = aligned.mapInArrow(run, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("count"))
+    counts, token = written(counts, "token-pairs"), F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))
     most = counts.groupBy(token.alias("token")).agg(F.max("count").alias("most"))
     return counts.join(most, token == F.col("token")).select("pair", "count", (F.col("count") == F.col("most")).alias("best"))
 
 
-def score_documents(groups: DataFrame) -> DataFrame:
-    """``doc_id, n_best, count_sum`` of all documents with groups: how many of
-    its pairs are their B token's most frequent ones, and the sum of the counts."""
-    known = small_side(written(count_pairs(groups), "token-pair-ranks"))
-    pairs = last_pairs(groups).join(known, "pair")
-    return pairs.groupBy("doc_id").agg(F.count_if("best").alias("n_best"), F.sum("count").alias("count_sum"))
+def _score(held: Broadcast):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, count, best = held.value
+        for batch in batches:
+            for part in _parts(batch):
+                pairs, first = _pairs(part)
+                at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
+                here = known[at] == pairs
+                sums = [np.append(0, np.cumsum(np.where(here, c[at], 0)))[first] for c in (best, count)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(np.diff(s)) for s in sums)], ["doc_id", "n_best", "count_sum"])
+
+    return run
+
+
+def score_documents(aligned: DataFrame, block_pairs: int = 2_000_000) -> DataFrame:
+    """``doc_id, n_best, count_sum`` of all documents: how many of their pairs are
+    their B token's most frequent ones, and the sum of the counts. Rows of one
+    ``doc_id`` count together.
+
+    The counts are sent to the tasks in blocks of about ``block_pairs`` pairs, 34 MB
+    each; documents are read once for each block, and the blocks' sums added up."""
+    known, scores = written(count_pairs(aligned), "token-pair-ranks"), None
+    number = 1 + known.count() // block_pairs
+    for block in range(number):
+        rows = known.where(F.pmod(F.xxhash64("pair"), F.lit(number)) == block).toArrow().sort_by("pair")
+        columns = [rows[c].to_numpy().astype(t) for c, t in (("pair", "i8"), ("count", "i8"), ("best", "i1"))]
+        if len(rows):
+            found = aligned.mapInArrow(_score(aligned.sparkSession.sparkContext.broadcast(columns)), f"{_key(aligned)}, n_best long, count_sum long")
+            scores = found if scores is None else scores.unionByName(found)
+    if scores is None:
+        scores = aligned.select("doc_id", *(F.lit(0).cast("long").alias(c) for c in ("n_best", "count_sum")))
+    return scores.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_best", "count_sum")))
+
+
+def group_digests(*columns: pa.Array) -> pa.Array:
+    """SHA-256 of every document's groups, written as ``a,a|b;a|b,b`` with decimal
+    ids, in lower-case hexadecimal; empty without groups. Takes ``SIDES``."""
+    parts = [_digests(*(unpacked(part.column(c)) for c in SIDES)) for part in _parts(pa.RecordBatch.from_arrays(list(columns), SIDES))]
+    return pa.array([digest for part in parts for digest in part], pa.string())
+
+
+@functools.cache
+def _marked(mark: str, bits: int) -> np.ndarray:
+    """Every number of so many bits as text with a mark behind it."""
+    return np.array([f"{k}{mark}".encode() for k in range(1 << bits)], object)
+
+
+def _written(ids: np.ndarray, last: np.ndarray, mark: str) -> np.ndarray:
+    """Ids as text with a comma behind them, or ``mark`` behind the ``last`` ones."""
+    bits = int(ids.max(initial=0)).bit_length()
+    text = _marked(",", bits)[ids]
+    text[last] = _marked(mark, bits)[ids[last]]
+    return text
+
+
+def _digests(a_side, b_side, a_groups, b_groups) -> list[str]:
+    (a, a_first), (b, b_first), (a_sizes, _), (b_sizes, _) = a_side, b_side, a_groups, b_groups
+    a_ends, b_ends = np.cumsum(a_sizes, dtype="i8"), np.cumsum(b_sizes, dtype="i8")
+    rows = np.empty(len(a) + len(b), object)
+    rows[np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)] = _written(a, a_ends - 1, "|")
+    rows[np.arange(len(b)) + np.repeat(a_ends, b_sizes)] = _written(b, b_ends - 1, ";")
+    first = a_first + b_first
+    return [hashlib.sha256(b"".join(rows[x:y])[:-1]).hexdigest() if y > x else "" for x, y in zip(first[:-1], first[1:])]

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import small_side, written
-from quarry.llm.token_table import BLOCK, WORD_BYTES, joined, word_table
+from quarry.llm.token_table import BLOCK, WORD_BYTES, word_table
 from quarry.llm.word_hash import blocks, find_words, text_bytes
 from quarry.operators.treecopy import filesystem, qualified
 
@@ -40,7 +40,7 @@ def encode(texts: pa.Array, tokenizer: str, end_id: int) -> Iterator[bytes]:
     table, end = word_table(tokenizer), np.array([end_id], "<u4").tobytes()
     for _, data, at in blocks(*text_bytes(texts), BLOCK):
         words = find_words(data, at, WORD_BYTES)
-        ids, first = joined(table(data, words), words.first)
+        ids, first = table.joined(table.places(data, words), words.first)
         for a, b in zip(first[:-1], first[1:]):
             yield ids[a:b].tobytes() + end
 
@@ -96,9 +96,10 @@ def _save(folder: str, digest: bytes):
         with files.open_output_stream(partial, compression=None) as out:
             out.write(MAGIC + digest)
             for batch in batches:
-                counts, frames = batch.column("n_tokens").to_numpy(), batch.column("frame")
-                sizes = np.fromiter((len(f) for f in frames.to_pylist()), np.int64, len(frames))
-                out.write(b"".join(frames.to_pylist()))
+                counts, frames = batch.column("n_tokens").to_numpy(), batch.column("frame").cast(pa.large_binary())
+                bounds = np.frombuffer(frames.buffers()[1], np.int64)[frames.offset : frames.offset + len(frames) + 1]
+                sizes = np.diff(bounds)
+                out.write(frames.buffers()[2].slice(bounds[0], bounds[-1] - bounds[0]) if sizes.any() else b"")
                 places, earlier = at + np.cumsum(sizes) - sizes, before + np.cumsum(counts) - counts
                 at, before = at + int(sizes.sum()), before + int(counts.sum())
                 columns = [batch.column("doc_id"), pa.array([name] * len(sizes), pa.string()), *map(pa.array, (places, sizes, counts, earlier))]

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import functools
 import os
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
-from quarry.llm.word_hash import Words, WordTable, find_words, span_hashes
+from quarry.llm.word_hash import Words, find_words, span_hashes
 
 # A random value for each byte; white space ends words.
 ALL_BYTES = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -24,7 +26,7 @@ LINE_BYTES[list(b" \n")] = 0
 
 
 # Pieces that a table holds before it starts anew, and bytes of text looked up at once.
-PIECES, BLOCK = 1 << 20, 1 << 21
+PIECES, BLOCK = 1 << 20, 1 << 20
 
 
 @functools.cache
@@ -56,26 +58,50 @@ def spaced_pieces(data: np.ndarray, at: np.ndarray, whole: bool = False) -> Word
     return Words(span_hashes(data, starts, ends, ALL_BYTES), starts, ends, np.searchsorted(starts, at))
 
 
-def packed(rows: list[list[int]]) -> np.ndarray:
-    """Each list of ids as little-endian unsigned 32-bit integers."""
-    ids = np.fromiter((i for row in rows for i in row), "<u4").tobytes()
-    at, out = 0, np.empty(len(rows), object)
-    for k, row in enumerate(rows):
-        out[k] = ids[at : at + 4 * len(row)]
-        at += 4 * len(row)
-    return out
-
-
-def joined(rows: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of a block's pieces, and where each text's ids begin and the
-    last one's end."""
-    sizes = np.fromiter(map(len, rows), np.int64, len(rows)) // 4
-    return np.frombuffer(b"".join(rows), "<u4"), np.append(0, np.cumsum(sizes))[first]
+class TokenTable:
+    """The ids of pieces of text, kept so that each is asked for once.
+
+    ``describe`` gives, for each of ``sides`` tokenizers, the ids of every piece.
+    Beyond ``PIECES`` pieces the table starts anew."""
+
+    def __init__(self, describe: Callable[[list[str]], list[list[list[int]]]], sides: int = 1):
+        self.describe, self.sides = describe, sides
+        self.ids, self.ends = [np.empty(0, "<u4")] * sides, [np.zeros(1, np.int64)] * sides
+        self.keys, self.held = np.empty(0, np.uint64), np.empty(0, np.int64)
+
+    def _add(self, pieces: list[str]) -> np.ndarray:
+        known = len(self.ends[0]) - 1
+        for side, rows in enumerate(self.describe(pieces)):
+            ends = self.ends[side][-1] + np.cumsum(np.fromiter(map(len, rows), np.int64, len(rows)))
+            self.ends[side] = np.append(self.ends[side], ends)
+            self.ids[side] = np.append(self.ids[side], np.fromiter(chain.from_iterable(rows), "<u4"))
+        return np.arange(known, known + len(pieces))
+
+    def places(self, data: np.ndarray, pieces: Words) -> np.ndarray:
+        """Where the table holds each piece of a block."""
+        if len(self.keys) > PIECES:
+            self.__init__(self.describe, self.sides)
+        keys, first, places = np.unique(pieces.hashes, return_index=True, return_inverse=True)
+        at = np.searchsorted(self.keys, keys)
+        new = np.append(self.keys, np.uint64(0))[at] != keys
+        new[at == len(self.keys)] = True
+        if new.any():
+            held = self._add([data[pieces.starts[k] : pieces.ends[k]].tobytes().decode() for k in first[new]])
+            self.keys, self.held = np.insert(self.keys, at[new], keys[new]), np.insert(self.held, at[new], held)
+            at = np.searchsorted(self.keys, keys)
+        return self.held[at[places]]
+
+    def joined(self, places: np.ndarray, first: np.ndarray, side: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of successive pieces, and where those of each text begin and
+        the last one's end, if texts begin at the pieces ``first``."""
+        starts, sizes = self.ends[side][places], np.diff(self.ends[side])[places]
+        ends = np.append(0, np.cumsum(sizes))
+        return self.ids[side][np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])], ends[first]
 
 
 @functools.cache
-def word_table(path: str) -> WordTable:
+def word_table(path: str) -> TokenTable:
     """The ids of words, for tokenizers that drop white space. One table serves
     all tasks of a process."""
     tokenizer = load_tokenizer(path)
-    return WordTable(lambda words: packed([e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]), PIECES)
+    return TokenTable(lambda words: [[e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]])

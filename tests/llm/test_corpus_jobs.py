@@ -237,3 +237,18 @@ def test_toxicity_sees_through_gaps():
     like = toxicity.Likeness(model.landmarks)
     margin = like(pa.array(["a grobnik", "a g.r.o.b.n.i.k", "g r o b n i k", "kalomi ter", None])) @ model.weights + model.offset
     assert (margin > 0).tolist() == [True, True, True, False, False]
+
+
+def test_secrets_of_very_long_texts(spark):
+    # Made-up keys in long texts, and a long path-like string.
+    keys = " ".join(f"{k:08x}" * 4 for k in range(2000))
+    rows = [(1, "ab_" * 300_000 + "1a2b"), (2, keys), (3, keys.replace(" ", "é "))]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id int, text string")).orderBy("doc_id").collect()
+    pattern = re.compile(secret_scan.HEX_KEY)
+    assert [[(s.start, s.end) for s in r.secrets] for r in found] == [[m.span() for m in pattern.finditer(t)] for _, t in rows]
+
+
+def test_vectors_of_other_lengths_link_with_nothing(spark):
+    rows = [(1, [1.0, 2.0, 3.0]), (2, [1.0, 2.0, 3.0, 0.0]), (3, [2.0, 4.0, 6.0]), (4, [1.0])]
+    got = embedding_dedup.link_similar(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {(1, 1, 1), (2, 0, 2), (3, 1, 1), (4, 0, 4)}

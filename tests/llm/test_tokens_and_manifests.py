@@ -89,13 +89,17 @@ def aligned():
 def test_tokens_align_where_they_end_together(spark, aligned):
     paths = [tokenizer_path(n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     groups = token_alignment.align(spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string"), *paths)
-    assert {r.doc_id: [(tuple(g.a), tuple(g.b)) for g in r.groups] for r in groups.collect()} == dict(enumerate(aligned))
+    for r in groups.collect():
+        a, b, a_sizes, b_sizes = (np.frombuffer(r[side], "<u4") for side in token_alignment.SIDES)
+        cut = lambda ids, sizes: [tuple(part.tolist()) for part in np.split(ids, np.cumsum(sizes))[:-1]]
+        assert list(zip(cut(a, a_sizes), cut(b, b_sizes))) == aligned[r.doc_id]
     pairs = [[(a[-1], b[-1]) for a, b in text] for text in aligned]
     count, most = Counter(p for text in pairs for p in text), defaultdict(int)
     for (_, b), n in count.items():
         most[b] = max(most[b], n)
-    want = {(k, sum(count[p] == most[p[1]] for p in text), sum(count[p] for p in text)) for k, text in enumerate(pairs) if text}
-    assert set(map(tuple, token_alignment.score_documents(groups).collect())) == want
+    want = {(k, sum(count[p] == most[p[1]] for p in text), sum(count[p] for p in text)) for k, text in enumerate(pairs)}
+    for size in (2_000_000, 50):
+        assert set(map(tuple, token_alignment.score_documents(groups, size).collect())) == want
 
 
 def tree(nodes, arity, digest):
