@@ -41,8 +41,10 @@ def checked_sum(col: Column | str, what: str = "sum") -> Column:
     """Sum of a bigint column that raises instead of wrapping on overflow,
     whatever the session's ANSI setting."""
     c = F.col(col) if isinstance(col, str) else col
-    s = F.try_sum(c)
-    return F.when(s.isNull() & (F.count(c) > 0), F.raise_error(F.lit(f"bigint overflow in {what}"))).otherwise(s)
+    # Wide enough for any order of adding: only the whole sum has to fit.
+    s = F.sum(c.cast("decimal(19,0)"))
+    fits = s.isNull() | s.between(F.lit(-(2**63)).cast("decimal(19,0)"), F.lit(2**63 - 1).cast("decimal(19,0)"))
+    return F.when(fits, s.cast("bigint")).otherwise(F.raise_error(F.lit(f"bigint overflow in {what}")))
 
 
 def checked_add(a: Column, b: Column, what: str = "addition") -> Column:

@@ -20,6 +20,7 @@ errors are ignored.
 from __future__ import annotations
 
 import hashlib
+import os
 import uuid
 from collections.abc import Iterator
 
@@ -28,9 +29,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LISTING_SCHEMA = "rel_path string, is_dir boolean, size bigint"
+TIMED_SCHEMA = LISTING_SCHEMA + ", modified bigint"
 STATUS_SCHEMA = "rel_path string, size bigint, md5 string, status string, error string"
 CHUNK = 8 << 20
 ROWS_PER_FRAME = 10_000
+COMPARED_BYTES = 64 << 20
 
 
 class CopyFailedError(RuntimeError):
@@ -70,7 +73,11 @@ def _join(root: str, rel: str) -> str:
     return f"{root.rstrip('/')}/{rel}" if rel else root.rstrip("/")
 
 
-def _list_children(root: str):
+def _listed(rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=["rel_path", "is_dir", "size", "modified"])
+
+
+def _list_children(root: str, timed: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
@@ -82,26 +89,27 @@ def _list_children(root: str):
                 for info in filesys.get_file_info(sel):
                     child = f"{rel}/{info.base_name}" if rel else info.base_name
                     is_dir = info.type == pafs.FileType.Directory
-                    rows.append((child, is_dir, 0 if is_dir else int(info.size)))
+                    rows.append((child, is_dir, 0 if is_dir else int(info.size), (info.mtime_ns or 0) // 1_000_000))
                     if len(rows) == ROWS_PER_FRAME:
-                        yield pd.DataFrame(rows, columns=["rel_path", "is_dir", "size"])
+                        yield _listed(rows) if timed else _listed(rows).drop(columns="modified")
                         rows = []
-            yield pd.DataFrame(rows, columns=["rel_path", "is_dir", "size"])
+            yield _listed(rows) if timed else _listed(rows).drop(columns="modified")
 
     return run
 
 
-def list_tree(spark: SparkSession, root: str, work: str, parallelism: int | None = None) -> DataFrame:
+def list_tree(spark: SparkSession, root: str, work: str, parallelism: int | None = None, timed: bool = False) -> DataFrame:
     """Every directory and file below ``root`` as (rel_path, is_dir, size),
     listed level by level until a level holds no directories. Levels are
-    stored under ``work``."""
+    stored under ``work``. ``timed`` adds ``modified``, the modification time in
+    whole milliseconds since 1970."""
     parallelism = parallelism or spark.sparkContext.defaultParallelism
     root = qualified(spark, root)
     frontier = spark.createDataFrame([("",)], "rel_path string")
     level = 0
     while True:
         out = f"{work}/level-{level}"
-        frontier.repartition(parallelism).mapInPandas(_list_children(root), LISTING_SCHEMA).write.parquet(out)
+        frontier.repartition(parallelism).mapInPandas(_list_children(root, timed), TIMED_SCHEMA if timed else LISTING_SCHEMA).write.parquet(out)
         listed = spark.read.parquet(out)
         frontier = listed.where("is_dir").select("rel_path")
         if frontier.isEmpty():
@@ -110,12 +118,16 @@ def list_tree(spark: SparkSession, root: str, work: str, parallelism: int | None
     return spark.read.parquet(*[f"{work}/level-{i}" for i in range(level + 1)])
 
 
-def _make_dirs(target: str):
+def _make_dirs(target: str, ignore_errors: bool = False):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesys, base = filesystem(target)
         for b in batches:
             for rel in b["rel_path"]:
-                filesys.create_dir(_join(base, rel), recursive=True)
+                try:
+                    filesys.create_dir(_join(base, rel), recursive=True)
+                except OSError:
+                    if not ignore_errors:
+                        raise
             yield pd.DataFrame({"n": [len(b)]})
 
     return run
@@ -131,9 +143,10 @@ def _digest(filesys, path: str) -> tuple[int, str]:
     return n, h.hexdigest()
 
 
-def copy_file(src_fs, src: str, dst_fs, dst: str) -> tuple[int, str]:
+def copy_file(src_fs, src: str, dst_fs, dst: str, keep_time: bool = False) -> tuple[int, str]:
     """Copy one file and return (size, MD5) of the stored copy. ``dst`` is
-    replaced only by a complete copy."""
+    replaced only by a complete copy. ``keep_time`` gives it the modification time
+    of its source, which only mounted file systems allow."""
     folder, _, name = dst.rpartition("/")
     partial = f"{folder}/.{uuid.uuid4().hex}.partial"
     try:
@@ -145,6 +158,9 @@ def copy_file(src_fs, src: str, dst_fs, dst: str) -> tuple[int, str]:
         stored = _digest(dst_fs, partial)
         if stored[1] != h.hexdigest():
             raise OSError(f"the stored copy of {name} differs from its source")
+        if keep_time:
+            modified = src_fs.get_file_info(src).mtime_ns
+            os.utime(partial, ns=(modified, modified))
         dst_fs.move(partial, dst)
         return stored
     except Exception:
@@ -210,3 +226,121 @@ def copy_tree(
 def status_counts(status: DataFrame) -> DataFrame:
     """(status, files): number of files per status."""
     return status.groupBy("status").agg(F.count(F.lit(1)).alias("files"))
+
+
+def _update_files(source: str, target: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        src_fs, src_base = filesystem(source)
+        dst_fs, dst_base = filesystem(target)
+        for b in batches:
+            rows = []
+            for rel, same in zip(b["rel_path"], b["same"]):
+                src, dst = _join(src_base, rel), _join(dst_base, rel)
+                try:
+                    found = _digest(dst_fs, dst) if same else copy_file(src_fs, src, dst_fs, dst, keep_time=True)
+                    rows.append((rel, *found, "skipped" if same else "copied", None))
+                except Exception as e:  # recorded as the file's status
+                    rows.append((rel, None, None, "failed", f"{type(e).__name__}: {e}"))
+            yield pd.DataFrame(rows, columns=["rel_path", "size", "md5", "status", "error"])
+
+    return run
+
+
+def update_tree(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    work: str,
+    max_tasks: int = 1,
+    ignore_errors: bool = False,
+) -> DataFrame:
+    """Bring the copy ``target`` of the tree ``source`` up to date, in at most
+    ``max_tasks`` tasks.
+
+    A file is copied if the target has none at its path, or one of another size or
+    modification time (in whole milliseconds); else it is skipped, even if its bytes
+    differ (:func:`compare_trees` finds those). A copy takes its source's time, so a
+    second run copies nothing. Missing directories are made, and what only the target
+    holds stays. Both trees must lie on mounted file systems, as stores of other
+    kinds don't let a writer set the time.
+
+    Returns the saved status rows of :func:`copy_tree`, with the status ``copied``,
+    ``skipped`` or ``failed`` for every file of the source. A file fails where the
+    target has a directory in its place, or a file in place of its directory. Raises
+    ``CopyFailedError`` after saving the rows if a file failed, unless
+    ``ignore_errors``."""
+    if not isinstance(max_tasks, int) or max_tasks < 1:
+        raise ValueError("max_tasks must be a positive integer")
+    source, target = qualified(spark, source), qualified(spark, target)
+    if _inside(target, source):
+        raise ValueError("the target must not lie inside the source")
+    if "LocalFileSystem" not in type(filesystem(target)[0]).__name__:
+        raise ValueError("the target must lie on a mounted file system, which keeps given modification times")
+    root = spark.createDataFrame([("",)], "rel_path string")
+    root.mapInPandas(_make_dirs(target), "n bigint").write.format("noop").mode("overwrite").save()
+    wanted = list_tree(spark, source, f"{work}/source", max_tasks, timed=True)
+    present = list_tree(spark, target, f"{work}/target", max_tasks, timed=True)
+    dirs = wanted.where("is_dir").join(present.where("is_dir"), "rel_path", "left_anti").select("rel_path")
+    dirs.repartition(max_tasks).mapInPandas(_make_dirs(target, True), "n bigint").write.format("noop").mode("overwrite").save()
+
+    keys = ["rel_path", "size", "modified"]
+    kept = present.where(~F.col("is_dir")).select(*keys, F.lit(True).alias("same"))
+    files = wanted.where(~F.col("is_dir")).join(kept, keys, "left").select("rel_path", F.coalesce("same", F.lit(False)).alias("same"))
+    status_path = f"{work}/status"
+    files.repartition(max_tasks).mapInPandas(_update_files(source, target), STATUS_SCHEMA).write.parquet(status_path)
+    status = spark.read.parquet(status_path)
+    failed = status.where(F.col("status") == "failed").count()
+    if failed and not ignore_errors:
+        raise CopyFailedError(failed, status_path)
+    return status
+
+
+def _compare_ranges(source: str, target: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sides = [filesystem(source), filesystem(target)]
+        for b in batches:
+            differ = []
+            for rel, start in zip(b["rel_path"], b["start"]):
+                left, right = (files.open_input_file(_join(base, rel)) for files, base in sides)
+                with left, right:
+                    left.seek(start)
+                    right.seek(start)
+                    done = 0
+                    while done < COMPARED_BYTES and (a := left.read(CHUNK)) == (c := right.read(CHUNK)) and a:
+                        done += len(a)
+                    if done < COMPARED_BYTES and a != c:
+                        differ.append(rel)
+            yield pd.DataFrame({"rel_path": pd.Series(differ, dtype=str)})
+
+    return run
+
+
+def compare_trees(spark: SparkSession, source: str, target: str, work: str) -> DataFrame:
+    """Every path at which two trees differ: ``rel_path``, ``difference``,
+    ``source_size`` and ``target_size``.
+
+    ``difference`` is ``missing`` (only in the source), ``extra`` (only in the
+    target), ``kind`` (a file here, a directory there) or ``content``. Sizes are 0
+    for directories and null where the path is absent. Modification times don't
+    matter: files of equal size are read and compared in ranges of 64 MB, so several
+    tasks share a large file. Equal trees give no rows. Neither tree is changed."""
+    source, target = qualified(spark, source), qualified(spark, target)
+    left, right = (
+        list_tree(spark, root, f"{work}/{side}").select("rel_path", F.col("is_dir").alias(f"{side}_dir"), F.col("size").alias(f"{side}_size"))
+        for root, side in ((source, "source"), (target, "target"))
+    )
+    both = left.join(right, "rel_path", "full")
+    difference = (
+        F.when(F.col("target_dir").isNull(), "missing")
+        .when(F.col("source_dir").isNull(), "extra")
+        .when(F.col("source_dir") != F.col("target_dir"), "kind")
+        .when(F.col("source_size") != F.col("target_size"), "content")
+    )
+    both.withColumn("difference", difference).write.parquet(f"{work}/paths")
+    paths = spark.read.parquet(f"{work}/paths")
+    alike = paths.where("difference is null and not source_dir and source_size > 0")
+    ranges = alike.select("rel_path", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("source_size") - 1, F.lit(COMPARED_BYTES).cast("bigint"))).alias("start"))
+    tasks = spark.sparkContext.defaultParallelism
+    found = ranges.repartition(tasks, "rel_path", "start").mapInPandas(_compare_ranges(source, target), "rel_path string").distinct()
+    content = paths.join(found, "rel_path").withColumn("difference", F.lit("content"))
+    return paths.where("difference is not null").unionByName(content).select("rel_path", "difference", "source_size", "target_size")

@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.columns import checked_sum
 from quarry.operators.traffic import traffic_totals
+from quarry.operators.treecopy import qualified
 from quarry.session import scratch_path, table
-from quarry.sources.traffic import invalid_lines, read_traffic_report, valid_usage, write_traffic_report
+from quarry.sources.traffic import (
+    LINE_KEY,
+    invalid_lines,
+    log_file_splits,
+    parse_traffic_lines,
+    read_log_files,
+    read_traffic_report,
+    valid_usage,
+    write_traffic_report,
+)
 
 
 def traffic_log_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +47,36 @@ def traffic_usage_report(spark: SparkSession, folder: str) -> DataFrame:
     return usage_report(spark, table(spark, folder, "usage_lines"), scratch_path(spark, "traffic-report"))
 
 
+def load_log_folder(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Load the raw log files below ``path`` into the typed table ``out``/usage,
+    put bad lines into ``out``/quarantine, and account for every file.
+
+    Returns ``file_name`` (relative to ``path``), ``lines``, ``valid_lines``,
+    ``bad_lines``, ``up`` and ``down``. The number of lines is counted apart from
+    the two tables; the job fails if they don't add up to it."""
+    log_file_splits(spark, path).write.parquet(f"{out}/splits")
+    splits = spark.read.parquet(f"{out}/splits")
+    root = qualified(spark, path).rstrip("/") + "/"
+    bare = r"^file:/+"  # local paths are written with one slash or three
+    name = F.regexp_replace("file_name", bare, "/").substr(F.lit(len(re.sub(bare, "/", root)) + 1), F.length("file_name"))
+    parsed = parse_traffic_lines(read_log_files(spark, path, splits).withColumn("file_name", name))
+    parsed.where("valid").select(*LINE_KEY, "phone", "up", "down").write.parquet(f"{out}/usage")
+    parsed.where("not valid").select(*LINE_KEY, "line").write.parquet(f"{out}/quarantine")
+
+    usage = spark.read.parquet(f"{out}/usage").groupBy("file_name").agg(
+        F.count("*").alias("valid_lines"), checked_sum("up", "up").alias("up"), checked_sum("down", "down").alias("down")
+    )
+    bad = spark.read.parquet(f"{out}/quarantine").groupBy("file_name").agg(F.count("*").alias("bad_lines"))
+    files = splits.withColumn("file_name", name).groupBy("file_name").agg(F.sum("lines").alias("lines"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("valid_lines", "bad_lines", "up", "down")]
+    report = files.join(usage, "file_name", "left").join(bad, "file_name", "left").select("file_name", "lines", *counts)
+    report.write.parquet(f"{out}/files")
+    report = spark.read.parquet(f"{out}/files")
+    if not report.where("lines != valid_lines + bad_lines").isEmpty():
+        raise RuntimeError(f"lines were lost while loading; see {out}/files")
+    return report
+
+
 def traffic_top_phones(spark: SparkSession, folder: str, phones: int = 10) -> DataFrame:
     """The phones with the most total bytes, ties by phone."""
     totals = traffic_totals(valid_usage(table(spark, folder, "usage_lines")))
@@ -76,3 +119,10 @@ TOP_PHONES_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY total DESC, phone) AS INTEGER) AS rank, *
 FROM ({TRAFFIC_TOTALS_SQL}) ORDER BY total DESC, phone LIMIT 10
 """
+
+FILE_REPORT_SQL = _PARSED_LINES_SQL + """
+, v AS (SELECT *, n >= 5 AND up IS NOT NULL AND down IS NOT NULL AS valid FROM p)
+SELECT file_name, count(*) AS lines, count(*) FILTER (valid) AS valid_lines, count(*) FILTER (NOT valid) AS bad_lines,
+       CAST(coalesce(sum(up) FILTER (valid), 0) AS BIGINT) AS up, CAST(coalesce(sum(down) FILTER (valid), 0) AS BIGINT) AS down
+FROM v GROUP BY 1
+"""

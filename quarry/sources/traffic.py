@@ -7,7 +7,12 @@ optional host and category fields sit in the middle of the line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import strict_bigint
@@ -15,17 +20,64 @@ from quarry.functions.columns import strict_bigint
 LINE_KEY = ["file_name", "byte_offset"]
 
 
-def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Lines (file_name, byte_offset, line) of the raw log files under
-    ``path``. Spark's text reader gives no true offset; a number that no other
-    line of this read has stands in for it, so repeated lines all count."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.monotonically_increasing_id().alias("byte_offset"),
+SPLIT = ["file_name", "split_start"]
+
+
+def _raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with their file and where the split begins that Spark read them in.
+    Only a line feed ends a line; a carriage return stays in it."""
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    return reader.text(path).select(
+        F.url_decode(encoded).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )
 
 
+def log_file_splits(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, split_start, lines, first_offset) of every split of the log
+    files under ``path``: its number of lines, and the byte at which they begin.
+
+    Spark gives a line to the split in which it begins, so the lines of a split
+    start where those of the splits before it end."""
+    size = F.sum(F.octet_length("line").cast("bigint") + 1)
+    splits = _raw_lines(spark, path).groupBy(*SPLIT).agg(F.count("*").alias("lines"), size.alias("bytes"))
+    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    return splits.select(*SPLIT, "lines", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("first_offset"))
+
+
+def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds to each line the bytes of the lines before it in its split. A task
+    reads the lines of a split one after another."""
+    split, done = None, 0
+    for batch in batches:
+        sizes = pc.binary_length(batch.column("line")).to_numpy().astype("i8") + 1
+        keys = list(zip(*(batch.column(c).to_pylist() for c in SPLIT)))
+        before = np.cumsum(sizes) - sizes
+        new = [k for k, key in enumerate(keys) if key != (keys[k - 1] if k else split)]
+        for begin, end in zip([0, *new], [*new, len(keys)]):
+            if begin in new:
+                done = 0
+            if end > begin:
+                before[begin:end] += done - before[begin]
+                done = int(before[end - 1] + sizes[end - 1])
+                split = keys[end - 1]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(before)], [*batch.schema.names, "within"])
+
+
+def read_log_files(spark: SparkSession, path: str, splits: DataFrame | None = None) -> DataFrame:
+    """Lines (file_name, byte_offset, line) of the raw log files in the folder
+    ``path`` and below, with the true byte at which each line begins.
+
+    Large files are read by several tasks. ``splits`` may hold the saved result of
+    :func:`log_file_splits`. A byte order mark at the start of a file isn't counted."""
+    splits = log_file_splits(spark, path) if splits is None else splits
+    lines = _raw_lines(spark, path).mapInArrow(_count_bytes, "file_name string, split_start bigint, line string, within bigint")
+    found = lines.join(splits.select(*SPLIT, "first_offset"), SPLIT)
+    return found.select("file_name", (F.col("first_offset") + F.col("within")).alias("byte_offset"), "line")
+
+
 def parse_traffic_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``phone``, ``up``, ``down`` and ``valid`` to a DataFrame of log lines.
 

@@ -19,7 +19,7 @@ from quarry.functions.columns import utc_instant, utc_wall_clock
 from quarry.operators import distinct as dc
 from quarry.operators import layout
 from quarry.operators.keyed import read_keyed, upsert
-from quarry.session import table_path
+from quarry.session import is_folder, table_path
 
 VISITS_SCHEMA = (
     "visit_id bigint, ts timestamp_ntz, user_id bigint, ip string, page string, search_term string"
@@ -32,7 +32,7 @@ def read_visits_stream(spark: SparkSession, path: str) -> DataFrame:
     ``path`` is a folder of files or one file."""
     folder, _, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(VISITS_SCHEMA)
-    if name.endswith(".parquet"):
+    if not is_folder(spark, path):
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 

@@ -10,8 +10,10 @@ from quarry.plans import spend
 from quarry.session import table
 from quarry.sources.traffic import valid_usage
 from quarry.sources.transactions import FEED_SCHEMA, valid_transactions
+from quarry.streaming import landing
 from quarry.streaming import spend as spend_stream
 from quarry.streaming import traffic as traffic_stream
+from quarry.streaming import visits as visit_stream
 from tests.oracle import assert_same_rows, spark_rows
 
 
@@ -112,3 +114,27 @@ def test_log_file_delivered_again_counts_once(spark, tmp_path):
     assert land("a.log", 5) == [("13000000000", 5, 2, 7)]
     assert land("a.log", 5) == [("13000000000", 5, 2, 7)]
     assert land("b.log", 1) == [("13000000000", 6, 4, 10)]
+
+
+def test_visits_stream_reads_a_folder_like_a_file(spark, odd, tmp_path):
+    folder = str(tmp_path / "page_visits.parquet")
+    table(spark, odd, "page_visits").repartition(3).write.parquet(folder)
+    runs = [visit_stream.online_visitors(spark, path, str(tmp_path / f"job-{k}")) for k, path in enumerate((folder, visit_stream.visits_path(odd)))]
+    one, other = map(_rows, runs)
+    assert one and one == other
+
+
+def test_topic_lands_every_message_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "BLOCK", 4)
+    # Made-up broker records; the last delivery repeats old and new ones.
+    ok, bad = "1,5,2026-03-01 10:00:00.000", "?"
+    pieces = [[(0, 0, ok), (0, 1, bad), (0, 5, ok), (1, 7, ok)], [(0, 6, ok), (0, 1, bad)], [(0, 0, ok), (0, 3, ok), (0, 3, ok), (1, 9, bad)]]
+    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    for piece in pieces:
+        rows = [(None, value.encode(), part, offset, dt.datetime(2026, 3, 1)) for part, offset, value in piece]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        landed = landing.land_topic(spark.readStream.schema(schema).parquet(str(tmp_path / "in")), str(tmp_path / "out"))
+    assert sorted(tuple(r)[:6] for r in landing.partition_report(landed).collect()) == [(0, 5, 4, 0, 6, 2), (1, 2, 1, 7, 9, 1)]
+    assert landed.where("not valid and amount is null and payload = '?'").count() == 2
+    seen = spark.read.parquet(str(tmp_path / "out" / "seen" / "v=3")).collect()
+    assert sorted((r.msg_partition, r.first, r.last) for r in seen) == [(0, 0, 1), (0, 3, 3), (0, 5, 6), (1, 7, 7), (1, 9, 9)]

@@ -1,5 +1,8 @@
+from itertools import accumulate
+
 import pytest
 
+from quarry.functions.columns import checked_sum
 from quarry.operators.traffic import traffic_totals
 from quarry.plans import traffic
 from quarry.sources.traffic import invalid_lines, read_log_files, valid_usage
@@ -54,3 +57,35 @@ def test_raw_log_files_are_read(spark, tmp_path):
     totals = traffic_totals(valid_usage(lines)).collect()
     assert [tuple(r) for r in totals] == [("13000000000", 15, 6, 21)]
     assert [r.line for r in invalid_lines(lines).collect()] == ["broken"]
+
+
+def test_offsets_of_files_read_by_several_tasks(spark, tmp_path):
+    # Made-up lines: empty ones, carriage returns, characters of several bytes.
+    lines = [f"{k}\tphoné\th\t{k}\t2\t200" + "\r" * (k % 3) if k % 7 else "" for k in range(400)]
+    (tmp_path / "in" / "a b").mkdir(parents=True)
+    (tmp_path / "in" / "a b" / "x%20y.log").write_bytes("".join(f"{line}\n" for line in lines).encode())
+    (tmp_path / "in" / "last.log").write_bytes(b"no line feed")
+    (tmp_path / "in" / "none.log").write_bytes(b"")
+    offsets = [0, *accumulate(len(line.encode()) + 1 for line in lines[:-1])]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        found = read_log_files(spark, str(tmp_path / "in"))
+        assert found.select("file_name").distinct().count() == 2
+        got = {r.byte_offset: r.line for r in found.where("file_name like '%x%'").collect()}
+        report = {r.file_name: tuple(r)[1:] for r in traffic.load_log_folder(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == dict(zip(offsets, lines))
+    good = [k for k in range(400) if k % 7]
+    assert report == {"a b/x%20y.log": (400, len(good), 400 - len(good), sum(good), 2 * len(good)), "last.log": (1, 0, 1, 0, 0)}
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine")).where("file_name != 'last.log'").collect()
+    assert {r.byte_offset for r in quarantine} == {offsets[k] for k in range(0, 400, 7)}
+
+
+def test_sums_that_fit_do_not_overflow_on_the_way(spark):
+    frame = spark.createDataFrame([(2**63 - 1,), (5,), (-10,), (None,)], "n bigint").coalesce(1)
+    assert frame.agg(checked_sum("n")).first()[0] == 2**63 - 6
+    assert frame.where("n is null").agg(checked_sum("n")).first()[0] is None
+    with pytest.raises(Exception, match="overflow"):
+        frame.where("n > 0").agg(checked_sum("n")).collect()

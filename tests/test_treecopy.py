@@ -1,4 +1,5 @@
 import hashlib
+import os
 
 import pytest
 
@@ -108,3 +109,39 @@ def test_copy_that_breaks_off_leaves_the_target_alone(tmp_path):
         with pytest.raises(OSError, match="connection lost"):
             cp.copy_file(Breaking(), "x", local, str(tmp_path / name))
     assert [p.name for p in tmp_path.iterdir()] == ["kept"] and (tmp_path / "kept").read_bytes() == b"old"
+
+
+def test_update_copies_only_what_changed(spark, tmp_path):
+    source, target = tmp_path / "source", tmp_path / "target"
+    for root in (source, target):
+        (root / "a b" / "empty").mkdir(parents=True)
+    for name in ("same", "older", "longer", "new", "a b/blocked", "folder/under"):
+        (source / name).parent.mkdir(exist_ok=True)
+        (source / name).write_bytes(b"12345")
+        os.utime(source / name, ns=(1_000_000_999, 1_000_000_999))
+    for name, data, time in (("same", b"54321", 1_000_000_000), ("older", b"12345", 999_000_000), ("longer", b"123456", 1_000_000_000), ("extra", b"1", 0), ("folder", b"", 0)):
+        (target / name).write_bytes(data)
+        os.utime(target / name, ns=(time, time))
+    (target / "a b" / "blocked" / "x").mkdir(parents=True)
+    run = lambda k: {r.rel_path: r.status for r in cp.update_tree(spark, str(source), str(target), f"{tmp_path}/run-{k}", 4, ignore_errors=True).collect()}
+    first = {"same": "skipped", "older": "copied", "longer": "copied", "new": "copied", "a b/blocked": "failed", "folder/under": "failed"}
+    assert run(1) == first
+    assert run(2) == {k: v.replace("copied", "skipped") for k, v in first.items()}
+    assert (target / "same").read_bytes() == b"54321" and (target / "extra").exists()
+    with pytest.raises(cp.CopyFailedError):
+        cp.update_tree(spark, str(source), str(target), f"{tmp_path}/run-3")
+
+
+def test_compared_trees_swap_their_sides(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cp, "COMPARED_BYTES", 4)
+    for side, files in (("left", {"one": b"0123456789", "two": b"", "kind": b"1", "é d": b"abcdefghi"}), ("right", {"one": b"0123456x89", "two": b"", "kind/in": b"1", "e": b""})):
+        for name, data in files.items():
+            path = tmp_path / side / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(data)
+    compare = lambda a, b: {tuple(r) for r in cp.compare_trees(spark, str(tmp_path / a), str(tmp_path / b), f"{tmp_path}/{a}-{b}").collect()}
+    found = compare("left", "right")
+    assert found == {("one", "content", 10, 10), ("kind", "kind", 1, 0), ("kind/in", "extra", None, 1), ("é d", "missing", 9, None), ("e", "extra", None, 0)}
+    swap = {"missing": "extra", "extra": "missing"}
+    assert compare("right", "left") == {(p, swap.get(d, d), b, a) for p, d, a, b in found}
+    assert compare("left", "left") == set()
