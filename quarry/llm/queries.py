@@ -26,7 +26,7 @@ from quarry.llm import (
     toxicity,
     url_filter,
 )
-from quarry.llm.tables import written
+from quarry.llm.tables import small_batches, written
 from quarry.session import scratch_path, table
 
 URL_RULES = [
@@ -157,17 +157,27 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The token ids of every document, written to token files and read back."""
     path = scratch_path(spark, "document-tokens")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    token_files.write_tokens(table(spark, folder, "documents"), path, tokenizer, end_id=2)
+    with small_batches(spark):
+        token_files.write_tokens(table(spark, folder, "documents"), path, tokenizer, end_id=2)
     return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def token_links(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document."""
     files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
-    aligned = written(token_alignment.align(table(spark, folder, "documents"), *files), "aligned-tokens", compression="zstd")
+    with small_batches(spark):
+        aligned = written(token_alignment.align(table(spark, folder, "documents"), *files), "aligned-tokens", compression="zstd")
+        shown, scores = written(_alignment_digests(aligned), "token-digests"), written(token_alignment.score_documents(aligned), "token-scores")
+    totals = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")]
+    return shown.join(scores, "doc_id", "left").select("doc_id", "n_a", "n_b", "n_groups", "n_links", *totals, "groups_sha256")
+
+
+def _alignment_digests(aligned: DataFrame) -> DataFrame:
+    """The numbers of tokens, groups and links of every document, and a digest of
+    its groups."""
     size = {c: (F.octet_length(c) / 4).cast("long") for c in token_alignment.SIDES}
     digest = F.arrow_udf(token_alignment.group_digests, "string")
-    shown = aligned.select(
+    return aligned.select(
         "doc_id",
         size["a"].alias("n_a"),
         size["b"].alias("n_b"),
@@ -175,5 +185,3 @@ def token_links(spark: SparkSession, folder: str) -> DataFrame:
         size["a_sizes"].alias("n_links"),
         digest(*token_alignment.SIDES).alias("groups_sha256"),
     )
-    scores = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")]
-    return shown.join(token_alignment.score_documents(aligned), "doc_id", "left").select("doc_id", "n_a", "n_b", "n_groups", "n_links", *scores, "groups_sha256")

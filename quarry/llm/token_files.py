@@ -33,6 +33,7 @@ from quarry.operators.treecopy import filesystem, qualified
 MAGIC = b"QTOKENS1"
 DICTIONARY_BYTES, SAMPLES, SAMPLE_IDS = 112_640, 4096, 1024
 FILE_BYTES = 256 << 20
+ROWS = 1000
 
 
 def encode(texts: pa.Array, tokenizer: str, end_id: int) -> Iterator[bytes]:
@@ -152,10 +153,10 @@ def _load(folder: str, dictionary: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = filesystem(folder)
         unpack = zstandard.ZstdDecompressor(dict_data=_shared(dictionary))
-        for batch in batches:
-            found = []
-            rows = list(zip(*(batch.column(c).to_pylist() for c in ("file", "at", "size"))))
-            begin = 0
+
+        def ids(places: pa.RecordBatch) -> list[bytes]:
+            found, begin = [], 0
+            rows = list(zip(*(places.column(c).to_pylist() for c in ("file", "at", "size"))))
             for end in range(1, len(rows) + 1):
                 # Frames that follow each other are read in one go.
                 if end < len(rows) and rows[end][:2] == (rows[end - 1][0], rows[end - 1][1] + rows[end - 1][2]):
@@ -168,8 +169,12 @@ def _load(folder: str, dictionary: bytes):
                     whole = memoryview(data.read(rows[end - 1][1] + rows[end - 1][2] - at))
                 found += [unpack.decompress(whole[a - at : a - at + size]) for _, a, size in rows[begin:end]]
                 begin = end
-            columns = [batch.column(c) for c in ("doc_id", "start", "n_tokens")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
+            return found
+
+        for batch in batches:
+            for part in (batch.slice(k, ROWS) for k in range(0, len(batch), ROWS)):
+                columns = [part.column(c) for c in ("doc_id", "start", "n_tokens")]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(ids(part), pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 
     return run
 
