@@ -1,7 +1,8 @@
 """Removing passages that an earlier document already holds.
 
-Every string of 50 bytes is dealt by the smallest hash of the short strings in
-it, so equal strings meet in one task wherever they stand. There, texts are
+Every string of 50 bytes is marked by the smallest hash of the short strings in
+it, so equal strings have equal marks wherever they stand. Only text whose mark
+stands in several documents is sent on, to one task for each mark. There, texts are
 sorted in shards, and the shards' Burrows-Wheeler transforms are merged by
 refining their interleaving: each round sorts all suffixes by one more byte, and
 the intervals that stay together after 50 rounds are the repeated strings. No
@@ -22,7 +23,7 @@ from quarry.llm.word_hash import blocks, gram_hashes, mixed, span_hashes, text_b
 
 LENGTH, SEED = 50, 16
 FRAGMENT_BYTES = 32_000_000
-SHARD, MERGE = 1 << 18, 1 << 20
+SHARD, MERGE = 1 << 14, 1 << 16
 
 # All bytes count, and upper case is not lower case.
 BYTES = np.random.default_rng(13).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -51,39 +52,87 @@ def passages(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return mixed(least[starts]), starts, last - starts + LENGTH
 
 
-PARTS = "fragment long, docs binary, starts binary, sizes binary, marks binary, text binary"
+# Runs of one block that go to one fragment, packed column by column.
+RUNS = "fragment long, docs binary, starts binary, sizes binary, marks binary"
+MARK_BITS = 24
 
 
-def _deal(fragments: int):
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for number, data, at in blocks(*text_bytes(batch.column(1))):
-                if len(data) < LENGTH:
-                    continue
-                marks, starts, sizes = passages(data, at)
-                part = ((marks >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
-                order = np.argsort(part, kind="stable")
-                marks, starts, sizes, part = marks[order], starts[order], sizes[order], part[order]
-                doc = np.searchsorted(at, starts, "right") - 1
-                cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else part
-                rows = []
-                for a, b in zip(cuts, np.append(cuts[1:], len(part))):
-                    columns = (ids[number + doc[a:b]], starts[a:b] - at[doc[a:b]], sizes[a:b].astype("u4"), (marks[a:b] & np.uint64(0xFFFFFF)).astype("u4"), _gathered(data, starts[a:b], sizes[a:b]))
-                    rows.append((int(part[a]), *(_packed(c) for c in columns)))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], [c.split()[0] for c in PARTS.split(", ")])
-
-    return deal
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as zstandard data, their first bytes together, then their second ones."""
+    planes = np.ascontiguousarray(values.view("u1").reshape(len(values), -1).T)
+    return planes.nbytes.to_bytes(8, "little") + pa.Codec("zstd", compression_level=3).compress(planes.tobytes(), asbytes=True)
 
 
-def _packed(values: np.ndarray) -> bytes:
-    return values.nbytes.to_bytes(8, "little") + pa.Codec("zstd", compression_level=3).compress(values.tobytes(), asbytes=True)
+def _unpacked(column: pa.ChunkedArray, kind: str) -> list[np.ndarray]:
+    parts, width = (b.as_py() for b in column), np.dtype(kind).itemsize
+    planes = (np.frombuffer(pa.decompress(p[8:], int.from_bytes(p[:8], "little"), "zstd", asbytes=True), "u1") for p in parts)
+    return [np.ascontiguousarray(p.reshape(width, -1).T).view(kind).ravel() for p in planes]
+
+
+def _by_fragment(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, marks: np.ndarray, text: tuple[np.ndarray, np.ndarray] | None = None) -> Iterator[pa.RecordBatch]:
+    """A row ``RUNS`` for every fragment, with the runs' text if ``text`` gives a
+    block's bytes and where each run's document begins in them.
+
+    The upper bits of a mark say which fragment it belongs to. Documents and
+    starts are written as steps from the run before."""
+    fragment = marks >> MARK_BITS
+    order = np.argsort(fragment, kind="stable")
+    docs, starts, sizes, marks, fragment = (c[order] for c in (docs, starts, sizes, marks, fragment))
+    edges = np.flatnonzero(np.concatenate([[True], fragment[1:] != fragment[:-1], [True]])) if len(fragment) else fragment
+    rows = []
+    for a, b in zip(edges[:-1], edges[1:]):
+        columns = [np.diff(docs[a:b], prepend=0), np.diff(starts[a:b], prepend=0), sizes[a:b].astype("u4"), (marks[a:b] & ((1 << MARK_BITS) - 1)).astype("u4")]
+        columns += [] if text is None else [_gathered(text[0], starts[a:b] + text[1][order[a:b]], sizes[a:b])]
+        rows.append((int(fragment[a]), *map(_packed, columns)))
+    if rows:
+        names = [c.split()[0] for c in RUNS.split(", ")] + ["text"] * (text is not None)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+
 
+def _runs(part: pa.Table) -> list[np.ndarray]:
+    """Documents, starts, sizes and marks of all runs of a fragment."""
+    steps = [np.concatenate([np.cumsum(c) for c in _unpacked(part[name], "i8")]) for name in ("docs", "starts")]
+    return steps + [np.concatenate(_unpacked(part[name], "u4")).astype("i8") for name in ("sizes", "marks")]
 
-def _unpacked(column: pa.ChunkedArray, kind: str) -> np.ndarray:
-    parts = (b.as_py() for b in column)
-    return np.concatenate([np.frombuffer(pa.decompress(p[8:], int.from_bytes(p[:8], "little"), "zstd", asbytes=True), kind) for p in parts])
+
+def _mark(fragments: int):
+    """Deals the runs of all documents to fragments by their marks, without text."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for number, data, at in blocks(*text_bytes(batch.column(1))):
+                if len(data) >= LENGTH:
+                    marks, starts, sizes = passages(data, at)
+                    fragment = ((marks >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
+                    marks = (fragment << np.uint64(MARK_BITS)) | (marks & np.uint64((1 << MARK_BITS) - 1))
+                    doc = np.searchsorted(at, starts, "right") - 1
+                    yield from _by_fragment(ids[number + doc], starts - at[doc], sizes, marks.astype("i8"))
+
+    return mark
+
+
+def _shared(part: pa.Table) -> pa.Table:
+    """The runs of a fragment whose mark stands in several documents."""
+    docs, starts, sizes, marks = _runs(part)
+    order = np.argsort(marks, kind="stable")
+    heads = np.flatnonzero(np.append(True, np.diff(marks[order]) != 0))
+    several = np.minimum.reduceat(docs[order], heads) < np.maximum.reduceat(docs[order], heads)
+    rows = np.sort(order[np.repeat(several, np.diff(np.append(heads, len(order))))])
+    marks += part["fragment"][0].as_py() << MARK_BITS
+    return pa.table({"doc_id": docs[rows], "start": starts[rows], "size": sizes[rows], "mark": marks[rows]})
+
+
+def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sends the text of the runs listed for each document to their fragments."""
+    for batch in batches:
+        ids, runs = batch.column(0).to_numpy(zero_copy_only=False), batch.column(2)
+        for number, data, at in blocks(*text_bytes(batch.column(1)), 1 << 24):
+            listed = runs.slice(number, len(at) - 1)
+            sizes = listed.value_lengths().fill_null(0).to_numpy()
+            doc, flat = np.repeat(np.arange(len(sizes)), sizes), listed.flatten()
+            start, size, mark = (flat.field(c).to_numpy() for c in ("start", "size", "mark"))
+            yield from _by_fragment(ids[number + doc].astype("i8"), start, size, mark, (data, at[doc]))
 
 
 def sorted_suffixes(text: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -101,9 +150,9 @@ def merged_intervals(transforms: list[np.ndarray]) -> tuple[np.ndarray, np.ndarr
 
     Gives the merged order, as places in the joined transforms, and for each
     place in that order the number of the interval of suffixes with which it
-    shares 50 symbols. A round reads the symbols in the present order and deals
-    them out by value, each shard's in its own order: so suffixes sorted by n
-    symbols become sorted by n + 1."""
+    shares 50 symbols. A round reads the two symbols before each suffix in the
+    present order and deals the suffixes out by them, each shard's in its own order:
+    so suffixes sorted by n symbols become sorted by n + 2."""
     symbols, begin, moves = np.concatenate(transforms), 0, []
     for t in transforms:
         move = np.empty(len(t), np.int32)
@@ -111,8 +160,9 @@ def merged_intervals(transforms: list[np.ndarray]) -> tuple[np.ndarray, np.ndarr
         begin += len(t)
         moves.append(move)
     moves = np.concatenate(moves)
+    symbols, moves = (symbols[moves].astype(np.uint16) << 8) | symbols, moves[moves]
     interval, source = np.zeros(len(symbols), np.int32), np.arange(len(symbols), dtype=np.int32)
-    for _ in range(LENGTH):
+    for _ in range(LENGTH // 2):
         value = symbols[source]
         order = np.argsort(value, kind="stable")
         value, before, source = value[order], interval[order], moves[source[order]]
@@ -164,8 +214,7 @@ def _repeats(part: pa.Table) -> pa.Table:
 
     Equal runs are one text with the smallest id that holds it. Only where runs
     of one mark differ are their suffixes compared."""
-    docs, starts = _unpacked(part["docs"], "i8"), _unpacked(part["starts"], "i8")
-    sizes, marks, text = _unpacked(part["sizes"], "u4").astype("i8"), _unpacked(part["marks"], "u4"), _unpacked(part["text"], "u1")
+    (docs, starts, sizes, marks), text = _runs(part), np.concatenate(_unpacked(part["text"], "u1"))
     ends = np.cumsum(sizes)
     _, mark = np.unique(marks, return_inverse=True)
     least, most = np.full(mark.max() + 1, np.iinfo(np.int64).max), np.full(mark.max() + 1, np.iinfo(np.int64).min)
@@ -224,7 +273,16 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
     known = texts.where("doc_id is not null and text is not null")
     total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fragments = 1 + 4 * total // FRAGMENT_BYTES
-    ranges = known.mapInArrow(_deal(fragments), PARTS).groupBy("fragment").applyInArrow(_repeats, "doc_id long, start long, end long")
-    ranges = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    shared = known.mapInArrow(_mark(fragments), RUNS).groupBy("fragment").applyInArrow(_shared, "doc_id long, start long, size long, mark long")
+    dealt = _with_lists(texts, shared).mapInArrow(_deal, f"{RUNS}, text binary")
+    ranges = dealt.groupBy("fragment").applyInArrow(_repeats, "doc_id long, start long, end long")
     cut = F.arrow_udf(_cut_out, "struct<kept:binary,removed:array<struct<start:long,end:long>>>")
-    return texts.join(ranges, "doc_id", "left").select("doc_id", cut("text", "ranges").alias("cut")).select("doc_id", "cut.*")
+    return _with_lists(texts, ranges).select("doc_id", cut("text", "found").alias("cut")).select("doc_id", "cut.*")
+
+
+def _with_lists(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """All texts, each with the list ``found`` of the rows of its ``doc_id``.
+
+    Both uses join the same way, so that Spark shuffles the texts only once."""
+    lists = rows.groupBy("doc_id").agg(F.collect_list(F.struct(*rows.columns[1:])).alias("found"))
+    return texts.join(lists, "doc_id", "left")
