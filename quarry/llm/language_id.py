@@ -173,18 +173,29 @@ def word_scores(model: Model):
     return describe
 
 
-def train(documents: DataFrame, per_language: int = 300, max_chars: int = 20_000, seed: int = 5) -> Model:
-    """A model from a bounded sample of labelled rows: about ``per_language``
-    texts of each ``lang``, none above ``max_chars`` characters."""
-    usable = documents.where(F.col("lang").isNotNull() & (F.char_length("text") <= max_chars))
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+def training_sample(documents: DataFrame, per_language: int, max_chars: int, seed: int) -> DataFrame:
+    """About ``per_language`` different texts of each ``lang``, none above
+    ``max_chars`` characters.
+
+    Texts are drawn by their hash and copies count once, so a text that fills a
+    third of the corpus is one row of the sample."""
+    usable = documents.where(F.col("lang").isNotNull() & (F.char_length("text") <= max_chars)).select("text", "lang")
+    counts = {r["lang"]: r["texts"] for r in usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()}
     if not counts:
-        return Model([UNKNOWN], np.zeros((_BUCKETS, 1), "f4"), np.zeros((1, 1), "f4"), {})
+        return usable
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)))
     place = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
-    rows = usable.where(place < F.element_at(share, F.col("lang"))).select("text", "lang").toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
+    return usable.where(place < F.element_at(share, F.col("lang"))).dropDuplicates()
+
+
+def train(documents: DataFrame, per_language: int = 300, max_chars: int = 20_000, seed: int = 5) -> Model:
+    """A model from a :func:`training_sample` of the labelled rows. Without any,
+    it knows only the language ``und``."""
+    rows = training_sample(documents, per_language, max_chars, seed).toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
+    if not len(rows):
+        rows = documents.where(F.col("lang").isNotNull() & (F.char_length("text") <= max_chars)).select("text", "lang").limit(per_language).toArrow()
     if not len(rows):
-        rows = usable.select("text", "lang").limit(per_language).toArrow()
+        return Model([UNKNOWN], np.zeros((_BUCKETS, 1), "f4"), np.zeros((1, 1), "f4"), {})
     return fit(rows["text"].to_pylist(), rows["lang"].to_pylist(), seed=seed)
 
 

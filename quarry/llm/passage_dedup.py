@@ -135,13 +135,23 @@ def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from _by_fragment(ids[number + doc].astype("i8"), start, size, mark, (data, at[doc]))
 
 
+def _words(symbols: np.ndarray, moves: np.ndarray, last: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words of 2, 4 and 8 symbols as numbers, read along ``moves`` from each place,
+    and where each word leads. The ``last`` symbol read may count most, or the first."""
+    words = symbols.astype(np.uint64)
+    for bits in np.array([8, 16, 32], np.uint64):
+        words = (words[moves] << bits) | words if last else (words << bits) | words[moves]
+        moves = moves[moves]
+        yield words, moves
+
+
 def sorted_suffixes(text: np.ndarray, following: np.ndarray) -> np.ndarray:
     """Places of a shard sorted by at least 50 symbols from there on, where
     ``following`` says which place comes next (from a text's end, its start)."""
-    rank, depth = text.astype(np.int64), 1
-    while depth < LENGTH:
-        _, rank = np.unique(rank * (len(text) + 257) + rank[following], return_inverse=True)
-        following, depth = following[following], 2 * depth
+    *_, (rank, following) = _words(text, following)
+    for _ in range(3):
+        _, rank = np.unique(rank, return_inverse=True)
+        rank, following = rank * len(text) + rank[following], following[following]
     return np.argsort(rank, kind="stable")
 
 
@@ -150,20 +160,23 @@ def merged_intervals(transforms: list[np.ndarray]) -> tuple[np.ndarray, np.ndarr
 
     Gives the merged order, as places in the joined transforms, and for each
     place in that order the number of the interval of suffixes with which it
-    shares 50 symbols. A round reads the two symbols before each suffix in the
-    present order and deals the suffixes out by them, each shard's in its own order:
-    so suffixes sorted by n symbols become sorted by n + 2."""
-    symbols, begin, moves = np.concatenate(transforms), 0, []
+    shares 50 symbols. A round reads the word of k symbols before each suffix in
+    the present order and deals the suffixes out by it, each shard's in its own
+    order: so suffixes sorted by n symbols become sorted by n + k. One round of
+    two symbols and six of eight make 50."""
+    begin, moves = 0, []
     for t in transforms:
         move = np.empty(len(t), np.int32)
         move[np.argsort(t, kind="stable")] = np.arange(begin, begin + len(t), dtype=np.int32)
         begin += len(t)
         moves.append(move)
-    moves = np.concatenate(moves)
-    symbols, moves = (symbols[moves].astype(np.uint16) << 8) | symbols, moves[moves]
-    interval, source = np.zeros(len(symbols), np.int32), np.arange(len(symbols), dtype=np.int32)
-    for _ in range(LENGTH // 2):
-        value = symbols[source]
+    (two, move_two), _, (eight, move_eight) = _words(np.concatenate(transforms), np.concatenate(moves), last=True)
+    known, eight = np.unique(eight, return_inverse=True)
+    # NumPy sorts numbers of 16 bits in linear time.
+    rounds = [(two.astype(np.uint16), move_two)] + [(eight.astype(np.uint16 if len(known) <= 1 << 16 else np.int32), move_eight)] * 6
+    interval, source = np.zeros(begin, np.int32), np.arange(begin, dtype=np.int32)
+    for words, moves in rounds:
+        value = words[source]
         order = np.argsort(value, kind="stable")
         value, before, source = value[order], interval[order], moves[source[order]]
         cuts = (value[1:] != value[:-1]) | (before[1:] != before[:-1])

@@ -64,8 +64,8 @@ def test_similarity_join_matches_all_pairs(documents):
     assert sorted(kept) == sorted(k for k in sets if root[k] == k)
 
 
-def test_repeated_passages_match_brute_force(documents):
-    frame, rows = documents
+def without_repeats(rows):
+    """What brute force leaves of each text, as bytes."""
     first = {}
     for key, text in sorted((k, (t or "").encode()) for k, t in rows):
         for p in range(len(text) - 49):
@@ -75,7 +75,27 @@ def test_repeated_passages_match_brute_force(documents):
         data = (text or "").encode()
         gone = {q for p in range(len(data) - 49) if first[data[p : p + 50]] < key for q in range(p, p + 50)}
         want.append((key, bytes(b for q, b in enumerate(data) if q not in gone)))
-    assert sorted((r.doc_id, bytes(r.kept)) for r in passage_dedup.cut_repeats(frame).collect()) == sorted(want)
+    return sorted(want)
+
+
+def test_repeated_passages_match_brute_force(documents):
+    frame, rows = documents
+    assert sorted((r.doc_id, bytes(r.kept)) for r in passage_dedup.cut_repeats(frame).collect()) == without_repeats(rows)
+
+
+def test_repeated_passages_where_a_third_of_the_rows_is_one_text(spark):
+    rng = random.Random(8)
+    common = prose(rng, 60)
+    rows = [(k, common if k % 3 == 0 else f"{prose(rng, 20)} {common[k % 50:]}" if k % 3 == 1 else prose(rng, 40)) for k in range(-30, 270)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r.doc_id, bytes(r.kept)) for r in passage_dedup.cut_repeats(frame).collect()) == without_repeats(rows)
+    assert passage_dedup.cut_repeats(frame.where("false")).count() == 0
+
+
+def test_language_sample_takes_copies_once(spark):
+    rows = [("the same words", "en")] * 500 + [(f"words {k}", "en") for k in range(50)] + [("mots", "fr"), (None, "fr"), ("x", None)]
+    sample = language_id.training_sample(spark.createDataFrame(rows, "text string, lang string"), per_language=1000, max_chars=100, seed=5)
+    assert sorted(map(tuple, sample.collect())) == sorted(set(rows[:-2]))
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 26, 300])
