@@ -4,6 +4,7 @@ Sketches use 2^14 registers (about 0.81% standard error) and stay a fixed
 size per group whatever the count; they are stored as binary columns and
 merged without rereading rows. Bitmaps give exact, mergeable sets of integer
 ids, one 64-bit word per 64 neighbouring ids of which a group holds any.
+Theta sketches are larger than HyperLogLog ones but can be intersected too.
 """
 
 from __future__ import annotations
@@ -67,3 +68,16 @@ def merge_bitmaps(bitmaps: DataFrame, by: list) -> DataFrame:
 def bitmap_cardinality(bitmaps: DataFrame, by: list, name: str = "n") -> DataFrame:
     """Number of ids in the union of each group's buckets."""
     return bitmaps.groupBy(*by).agg(F.sum(F.bit_count("bitmap")).cast("bigint").alias(name))
+
+
+def build_theta_sketches(df: DataFrame, col: str | Column, by: list, lg_k: int = LG_K) -> DataFrame:
+    """One sketch per group that can be united and intersected: (by..., sketch).
+
+    It is exact up to 2^``lg_k`` values and holds at most twice as many hashes."""
+    return df.groupBy(*by).agg(F.theta_sketch_agg(col, lg_k).alias("sketch"))
+
+
+def shared_estimate(sketch: str | Column, other: str | Column) -> Column:
+    """Estimated number of values that two theta sketches share, 0 without a second
+    one. The standard error is about 0.8% of all values of both."""
+    return F.coalesce(F.theta_sketch_estimate(F.theta_intersection(sketch, other)), F.lit(0).cast("bigint"))

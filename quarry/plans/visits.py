@@ -103,6 +103,24 @@ def next_day_retention(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_returns(sketches: DataFrame) -> DataFrame:
+    """Visitors per page and day, and how many come back to the page on the next
+    day, from stored theta sketches (page, day, sketch) alone."""
+    days = Window.partitionBy("page").orderBy("day")
+    next_day = F.when(F.lead("day").over(days) == F.date_add("day", 1), F.lead("sketch").over(days))
+    found = sketches.select("page", "day", "sketch", next_day.alias("next"))
+    return found.select("page", "day", F.theta_sketch_estimate("sketch").alias("active"), dc.shared_estimate("sketch", "next").alias("returned"))
+
+
+def page_return_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated next-day return of signed-in visitors to every page. One sketch per
+    page and day is stored; visits are read once."""
+    visits = _visits(spark, folder, "page", "ts", "user_id").select("page", calendar_day(F.col("ts")).alias("day"), "user_id")
+    out = scratch_path(spark, "page-day-theta")
+    dc.build_theta_sketches(visits, "user_id", ["page", "day"]).write.mode("errorifexists").parquet(out)
+    return page_returns(spark.read.parquet(out))
+
+
 def active_all_week(spark: SparkSession, folder: str) -> DataFrame:
     """Per week: distinct active users and users active on all seven days.
 
@@ -185,6 +203,12 @@ WITH a AS (SELECT DISTINCT CAST(ts AS DATE) AS day, user_id FROM page_visits WHE
 SELECT a.day, count(*) AS active, count(b.user_id) AS retained
 FROM a LEFT JOIN a b ON b.user_id = a.user_id AND b.day = a.day + 1 GROUP BY a.day
 """
+PAGE_RETURNS_SQL = """
+WITH a AS (SELECT DISTINCT page, CAST(ts AS DATE) AS day, user_id FROM page_visits)
+SELECT a.page, a.day, count(a.user_id) AS active, count(b.user_id) AS returned
+FROM a LEFT JOIN a b ON b.user_id = a.user_id AND b.day = a.day + 1 AND b.page IS NOT DISTINCT FROM a.page
+GROUP BY a.page, a.day
+"""
 ACTIVE_ALL_WEEK_SQL = """
 WITH a AS (SELECT DISTINCT CAST(ts AS DATE) AS day, user_id FROM page_visits WHERE user_id IS NOT NULL),
 u AS (SELECT CAST(date_trunc('week', day) AS DATE) AS week_start, user_id, count(*) AS days FROM a GROUP BY 1, 2)
