@@ -21,7 +21,10 @@ TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{
 
 
 def decode_payloads(feed: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``account_id``, ``amount``, ``transaction_time`` and ``valid``."""
+    """Add ``account_id``, ``amount``, ``transaction_time`` and ``valid``. A feed
+    that has them already is returned as it is."""
+    if {"account_id", "amount", "transaction_time", "valid"} <= set(feed.columns):
+        return feed
     fields = F.split(F.col(payload), ",", -1)
     three = F.size(fields) == 3
     account = F.when(three, strict_bigint(F.element_at(fields, 1), NEG_DIGITS))

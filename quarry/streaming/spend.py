@@ -33,20 +33,37 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import ntz_literal
 from quarry.operators import spend as sp
 from quarry.operators.keyed import latest_version, read_keyed, upsert
-from quarry.sources.transactions import DELIVERY_ORDER, MESSAGE_KEY, bad_messages, read_feed_stream, valid_transactions
+from quarry.sources.transactions import DELIVERY_ORDER, MESSAGE_KEY, bad_messages, decode_payloads, read_feed_stream, valid_transactions
 
 COUNTED_SCHEMA = (
     "msg_partition int, msg_offset bigint, account_id bigint, amount bigint, transaction_time timestamp_ntz, v bigint"
 )
+PROGRESS_SCHEMA = "seen timestamp_ntz, first_open bigint"
 FILES_PER_BATCH = 1000
 
 
-def _is_open(seen: datetime.datetime | None) -> Column:
-    """True for messages whose window ends after the watermark of ``seen``."""
+def _is_open(seen: datetime.datetime | None, time: str = "transaction_time") -> Column:
+    """True for times whose window ends after the watermark of ``seen``."""
     if seen is None:
         return F.lit(True)
     watermark = ntz_literal(seen) - F.expr(f"INTERVAL {sp.DELAY_SECONDS} SECONDS")
-    return sp.window_end("transaction_time") > watermark
+    return sp.window_end(time) > watermark
+
+
+def _first_open(spark: SparkSession, root: str, first: int, version: int, seen: datetime.datetime | None) -> int:
+    """The first batch from ``first`` to ``version`` that counted messages of a
+    window still open after ``seen``; the next batch if nothing was seen yet.
+
+    It is the first batch after which the greatest event time lay in a window
+    still open: that time was its own, and those of earlier batches are smaller."""
+    if seen is None:
+        return version + 1
+    paths = [f"{root}/progress/v={v}" for v in range(first, version)]
+    if not paths:
+        return version
+    earlier = spark.read.schema(f"{PROGRESS_SCHEMA}, v bigint").option("basePath", f"{root}/progress").parquet(*paths)
+    found = earlier.where(_is_open(seen, "seen")).agg(F.min("v")).first()[0]
+    return version if found is None else found
 
 
 def _counted(spark: SparkSession, root: str, first: int, last: int) -> DataFrame:
@@ -59,33 +76,35 @@ def _counted(spark: SparkSession, root: str, first: int, last: int) -> DataFrame
 
 def _process_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
     version = batch_id + 1
-    bad_messages(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch={version}")
     before = latest_version(spark, f"{root}/progress", below=version)
     seen, first = spark.read.parquet(before).first() if before else (None, version)
 
-    txns = valid_transactions(batch)
+    # Read and decoded once, for good and bad messages; only bad ones keep their payload.
+    decoded = decode_payloads(batch).drop("msg_key").withColumn("payload", F.when(~F.col("valid"), F.col("payload"))).persist()
+    txns = valid_transactions(decoded)
     if first < version:
         earlier = _counted(spark, root, first, version - 1).where(_is_open(seen))
         txns = txns.join(earlier.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
     txns = txns.persist()
     try:
+        bad_messages(decoded).write.mode("overwrite").parquet(f"{root}/quarantine/batch={version}")
         prior = None if seen is None else ntz_literal(seen)
         marked = sp.mark_late(sp.message_watermarks(txns, DELIVERY_ORDER, prior_max=prior))
         in_time = marked.where(~F.col("late")).select(*MESSAGE_KEY, "account_id", "amount", "transaction_time")
         in_time.write.mode("overwrite").parquet(f"{root}/counted/v={version}")
+        # The message with the greatest event time is never late.
+        newest = txns.agg(F.max("transaction_time")).first()[0]
     finally:
         txns.unpersist()
+        decoded.unpersist()
 
-    # The message with the greatest event time is never late.
-    newest = _counted(spark, root, version, version).agg(F.max("transaction_time")).first()[0]
     now_seen = max((t for t in (seen, newest) if t is not None), default=None)
     messages = _counted(spark, root, first, version).where(_is_open(seen))
     closed = sp.hourly_spend(messages.where(~_is_open(now_seen)))
     upsert(spark, f"{root}/report", closed, sp.REPORT_KEY, F.to_date("log_ts"), version)
-    still_open = messages.where(_is_open(now_seen)).agg(F.min("v")).first()[0]
-    progress = [(now_seen, version + 1 if still_open is None else still_open)]
+    progress = [(now_seen, _first_open(spark, root, first, version, now_seen))]
     # Written last: a batch that broke off before is done again.
-    spark.createDataFrame(progress, "seen timestamp_ntz, first_open bigint").write.mode("overwrite").parquet(
+    spark.createDataFrame(progress, PROGRESS_SCHEMA).write.mode("overwrite").parquet(
         f"{root}/progress/v={version}"
     )
 

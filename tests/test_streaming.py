@@ -103,6 +103,35 @@ def test_message_delivered_again_counts_once(spark, tmp_path):
     assert [r.amount for r in spend_stream.run_hourly_spend(spark, landing, job).orderBy("log_ts").collect()] == [15, 1]
 
 
+def test_spend_stream_reads_each_message_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    at = dt.datetime(2026, 3, 1)
+    rows = [("k", 0, k, at, payload) for k, payload in enumerate(["7,10,2026-03-01 10:10:00", "no payment", None])]
+    batch = spark.createDataFrame(rows, FEED_SCHEMA).mapInArrow(counted, FEED_SCHEMA)
+    spend_stream._process_batch(spark, str(tmp_path), batch, 0)
+    assert read.value == 3
+    bad = spark.read.parquet(str(tmp_path / "quarantine" / "batch=1"))
+    assert sorted(map(str, map(tuple, bad.collect()))) == [str((0, 1, at, "no payment")), str((0, 2, at, None))]
+
+
+def test_progress_names_the_first_batch_with_an_open_window(spark, tmp_path):
+    """Also after batches without payments, and with late or earlier ones only."""
+    batches = [[], ["10:10:00"], ["10:05:00"], ["11:00:02"], ["10:30:00"], ["10:20:00", "11:30:00"], [], ["09:00:00"], ["12:00:06"], ["14:00:00"]]
+    for k, times in enumerate(batches):
+        rows = [("k", 0, 10 * k + i, dt.datetime(2026, 3, 1, 15, k), f"7,1,2026-03-01 {t}") for i, t in enumerate(times)]
+        spend_stream._process_batch(spark, str(tmp_path), spark.createDataFrame(rows, FEED_SCHEMA), k)
+        seen, first_open = spark.read.parquet(str(tmp_path / "progress" / f"v={k + 1}")).first()
+        still_open = spend_stream._counted(spark, str(tmp_path), 1, k + 1).where(spend_stream._is_open(seen)).agg(F.min("v")).first()[0]
+        assert first_open == (still_open or k + 2)
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "progress")).orderBy("v").select("first_open").collect()] == [(v,) for v in (2, 2, 2, 2, 2, 4, 4, 4, 9, 10)]
+
+
 def test_log_file_delivered_again_counts_once(spark, tmp_path):
     landing, job = str(tmp_path / "l"), str(tmp_path / "j")
 
