@@ -33,7 +33,14 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import ntz_literal
 from quarry.operators import spend as sp
 from quarry.operators.keyed import latest_version, read_keyed, upsert
-from quarry.sources.transactions import DELIVERY_ORDER, MESSAGE_KEY, bad_messages, decode_payloads, read_feed_stream, valid_transactions
+from quarry.sources.transactions import (
+    DELIVERY_ORDER,
+    MESSAGE_KEY,
+    bad_messages,
+    decode_payloads,
+    read_feed_stream,
+    valid_transactions,
+)
 
 COUNTED_SCHEMA = (
     "msg_partition int, msg_offset bigint, account_id bigint, amount bigint, transaction_time timestamp_ntz, v bigint"
@@ -80,33 +87,36 @@ def _process_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: i
     seen, first = spark.read.parquet(before).first() if before else (None, version)
 
     # Read and decoded once, for good and bad messages; only bad ones keep their payload.
-    decoded = decode_payloads(batch).drop("msg_key").withColumn("payload", F.when(~F.col("valid"), F.col("payload"))).persist()
+    bad_payload = F.when(~F.col("valid"), F.col("payload"))
+    decoded = decode_payloads(batch).drop("msg_key").withColumn("payload", bad_payload).persist()
+    # Messages of open windows: to leave out their copies, and to add up windows that close.
+    columns = [*MESSAGE_KEY, "account_id", "amount", "transaction_time"]
+    earlier = _counted(spark, root, first, version - 1).where(_is_open(seen)).select(*columns).persist()
     txns = valid_transactions(decoded)
     if first < version:
-        earlier = _counted(spark, root, first, version - 1).where(_is_open(seen))
         txns = txns.join(earlier.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
     txns = txns.persist()
     try:
         bad_messages(decoded).write.mode("overwrite").parquet(f"{root}/quarantine/batch={version}")
         prior = None if seen is None else ntz_literal(seen)
         marked = sp.mark_late(sp.message_watermarks(txns, DELIVERY_ORDER, prior_max=prior))
-        in_time = marked.where(~F.col("late")).select(*MESSAGE_KEY, "account_id", "amount", "transaction_time")
-        in_time.write.mode("overwrite").parquet(f"{root}/counted/v={version}")
+        marked.where(~F.col("late")).select(*columns).write.mode("overwrite").parquet(f"{root}/counted/v={version}")
         # The message with the greatest event time is never late.
         newest = txns.agg(F.max("transaction_time")).first()[0]
-    finally:
         txns.unpersist()
         decoded.unpersist()
 
-    now_seen = max((t for t in (seen, newest) if t is not None), default=None)
-    messages = _counted(spark, root, first, version).where(_is_open(seen))
-    closed = sp.hourly_spend(messages.where(~_is_open(now_seen)))
-    upsert(spark, f"{root}/report", closed, sp.REPORT_KEY, F.to_date("log_ts"), version)
+        now_seen = max((t for t in (seen, newest) if t is not None), default=None)
+        messages = earlier.unionByName(_counted(spark, root, version, version).select(*columns))
+        closed = sp.hourly_spend(messages.where(~_is_open(now_seen)))
+        upsert(spark, f"{root}/report", closed, sp.REPORT_KEY, F.to_date("log_ts"), version)
+    finally:
+        for kept in (txns, decoded, earlier):
+            kept.unpersist()
+
     progress = [(now_seen, _first_open(spark, root, first, version, now_seen))]
     # Written last: a batch that broke off before is done again.
-    spark.createDataFrame(progress, PROGRESS_SCHEMA).write.mode("overwrite").parquet(
-        f"{root}/progress/v={version}"
-    )
+    spark.createDataFrame(progress, PROGRESS_SCHEMA).write.mode("overwrite").parquet(f"{root}/progress/v={version}")
 
 
 def run_spend_stream(feed: DataFrame, root: str) -> DataFrame:
