Rule out words unlike any landmark before scoring toxicity

Symptom: op7_toxicity spent most of its CPU time in Python, comparing every different word of the texts with all landmark words.
Evidence: On 0.1 GB of documents, Python took 692 of 830 CPU seconds per GB. A profile put 43 of 51 seconds of scoring into the word kernel, though under one in a hundred sampled words was like any landmark.
Fix: A cheap upper bound on a word's likeness is worked out first, and only words that may reach the floor go through the full kernel. Letters are turned into numbers in one step for many words. Model and features stay the same to the last bit.
Effect: at 0.6 GB of input CPU 591 -> 517 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 44 -> 34 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4830 -> 3708 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 113 -> 85 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 234 -> 208 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,49 +28,83 @@ DECAY, SPAN, FLOOR = 0.6, 5, 0.45
 _SHAPES = [(0, *inner, last) for last in range(2, SPAN) for inner in combinations(range(1, last), 1)]
 
 
-def _letter(char: str) -> int:
-    """1 to 26 for a-z, 31 for the start of a word, and four codes for other letters."""
-    return ord(char) - 96 if "a" <= char <= "z" else 31 if char == "^" else 27 + ord(char) % 4
+def _spelled(word: str) -> str:
+    """The letters of a word, without other signs."""
+    return word if word.isalpha() else "".join(filter(str.isalpha, word))
 
 
-def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every subsequence of three letters within five, as a number, with the
-    place of its word and its weight. Weights of one word have length 1."""
-    letters = ["^" + "".join(filter(str.isalpha, w.lower())) for w in words]
-    codes = np.array([_letter(c) if c != "\n" else 0 for w in letters for c in w + "\n" * SPAN], np.int64)
+def _codes(text: str) -> np.ndarray:
+    """1 to 26 for a-z, 31 for the start of a word, four codes for other letters,
+    and 0 for a line break."""
+    points = np.array(list(map(ord, text)), np.int64)
+    plain = (points >= ord("a")) & (points <= ord("z"))
+    return np.select([plain, points == ord("^"), points == ord("\n")], [points - 96, 31, 0], 27 + points % 4)
+
+
+def _triples(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every subsequence of three letters within five wherever it occurs, as a
+    number, with the place of its word and its weight."""
+    letters = ["^" + _spelled(w.lower()) for w in words]
+    codes = _codes("".join(w + "\n" * SPAN for w in letters))
     sizes = np.array([len(w) + SPAN for w in letters], np.int64)
     owner = np.repeat(np.arange(len(words)), sizes)
-    keys, weights = [np.empty(0, np.int64)], [np.empty(0)]
+    keys, owners, weights = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
     for _, middle, last in _SHAPES:
         if len(codes) <= last:
             break
         n = len(codes) - last
         a, b, c = codes[:n], codes[middle : middle + n], codes[last:]
         good = (a > 0) & (b > 0) & (c > 0) & (owner[:n] == owner[last:])
-        keys.append((owner[:n][good] << 15) | (a[good] << 10) | (b[good] << 5) | c[good])
+        keys.append((a[good] << 10) | (b[good] << 5) | c[good])
+        owners.append(owner[:n][good])
         weights.append(np.full(good.sum(), DECAY ** (last + 1)))
-    keys, place = np.unique(np.concatenate(keys), return_inverse=True)
-    weights = np.bincount(place, np.concatenate(weights), len(keys)).astype(float)
-    owner = keys >> 15
-    length = np.sqrt(np.bincount(owner, weights**2, len(words)).astype(float))
-    return keys & 0x7FFF, owner, weights / length[owner]
+    return np.concatenate(keys), np.concatenate(owners), np.concatenate(weights)
 
 
-def landmark_table(landmarks: list[str]) -> np.ndarray:
-    """Weight of each subsequence in each landmark."""
+def _merged(keys: np.ndarray, owner: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each subsequence of a word once, by word. Weights of one word have length 1."""
+    both, place = np.unique((owner << 15) | keys, return_inverse=True)
+    weights = np.bincount(place, weights, len(both)).astype(float)
+    owner = both >> 15
+    length = np.sqrt(np.bincount(owner, weights**2).astype(float))
+    return both & 0x7FFF, owner, weights / length[owner]
+
+
+def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every subsequence of three letters within five, as a number, with the
+    place of its word and its weight. Weights of one word have length 1."""
+    return _merged(*_triples(words))
+
+
+class Landmarks(NamedTuple):
+    """Weight of each subsequence in each landmark, and its highest in any."""
+
+    weights: np.ndarray
+    highest: np.ndarray
+
+
+def landmark_table(landmarks: list[str]) -> Landmarks:
     table = np.zeros((1 << 15, len(landmarks)), "f4")
     keys, owner, weights = subsequences(landmarks)
     table[keys, owner] = weights
-    return table
+    return Landmarks(table, table.max(1, initial=0))
+
 
+def word_likeness(words: list[str], table: Landmarks) -> np.ndarray:
+    """Kernel of each word with each landmark, from 0 to 1; 0 below a floor.
 
-def word_likeness(words: list[str], table: np.ndarray) -> np.ndarray:
-    """Kernel of each word with each landmark, from 0 to 1; 0 below a floor."""
-    keys, owner, weights = subsequences(words)
-    found = np.zeros((len(words), table.shape[1]), "f4")
+    Most words are like no landmark. They are left out early: no kernel is above
+    the sum of a word's weights times the highest of any landmark, and merging
+    repeated subsequences only makes the word's length greater."""
+    keys, owner, weights = _triples(words)
+    most = np.bincount(owner, weights * table.highest[keys], len(words))
+    length = np.sqrt(np.bincount(owner, weights**2, len(words)))
+    near = (most >= (FLOOR - 0.001) * length)[owner]  # a little lower, for rounding
+    keys, owner, weights = _merged(keys[near], owner[near], weights[near])
+    found = np.zeros((len(words), table.weights.shape[1]), "f4")
     if len(keys):
         begin = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-        found[owner[begin]] = np.add.reduceat(table[keys] * weights[:, None].astype("f4"), begin, axis=0)
+        found[owner[begin]] = np.add.reduceat(table.weights[keys] * weights[:, None].astype("f4"), begin, axis=0)
     return np.where(found >= FLOOR, found, 0)
 
 
@@ -93,7 +128,7 @@ class Likeness:
         self._forget()
 
     def _forget(self) -> None:
-        self.kept = np.zeros((1, self.table.shape[1]), "f4")
+        self.kept = np.zeros((1, self.table.weights.shape[1]), "f4")
         self.words = WordTable(self._describe)
 
     def _describe(self, words: list[str]) -> np.ndarray:
@@ -138,7 +173,7 @@ def choose_landmarks(texts: list[str], toxic: np.ndarray, number: int) -> list[s
     """Words that mark toxic texts most clearly, none much like another."""
     seen, bad = Counter(), Counter()
     for text, label in zip(texts, toxic):
-        words = {"".join(filter(str.isalpha, w)) for w in text.lower().split()} - {""}
+        words = {_spelled(w) for w in text.lower().split()} - {""}
         seen.update(words)
         if label:
             bad.update(words)
@@ -163,7 +198,7 @@ def parts_with(text: str, marks: set[str] | None, size: int = 12, most: int = 4)
     words, found = text.lower().split(), []
     for a in range(0, len(words), size):
         part = words[a : a + size]
-        if len(found) < most and (marks is None or any("".join(filter(str.isalpha, w)) in marks for w in part)):
+        if len(found) < most and (marks is None or any(_spelled(w) in marks for w in part)):
             found.append(" ".join(part))
     return found
 

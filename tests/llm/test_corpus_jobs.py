@@ -249,6 +249,35 @@ def test_spaced_letters_score_alike_at_any_place():
     assert (found[:, 0] > 0.9).tolist() == [True, True, False, True, False, False, False]
 
 
+def test_word_likeness_equals_every_kernel_from_the_floor_up():
+    rng = random.Random(3)
+    # Made-up words; some share a few or most letters with a landmark.
+    landmarks = ["grobnik", "kalomit", "aaaa", "štrk"]
+    words = ["", "7", "^", "g", "GROBNIK", "g-r-o-b-n-i-k", "a" * 40, "grobnik" * 9, "štrk", *landmarks]
+    words += ["".join(rng.choice("grobnikalmt") for _ in range(rng.randint(1, 9))) for _ in range(2000)]
+    words += [w[:k] + rng.choice("xgo") + w[k + rng.randint(0, 2) :] for w in landmarks for k in range(len(w))]
+    weights = np.zeros((len(words) + len(landmarks), 1 << 15))
+    keys, owner, weight = toxicity.subsequences(words + landmarks)
+    weights[owner, keys] = weight
+    kernel = weights[: len(words)] @ weights[len(words) :].T
+    found = toxicity.word_likeness(words, toxicity.landmark_table(landmarks))
+    sure = abs(kernel - toxicity.FLOOR) > 1e-5
+    assert np.allclose(found[sure], np.where(kernel >= toxicity.FLOOR, kernel, 0)[sure], atol=1e-5)
+    assert 20 < (found > 0).any(1).sum() < 1500
+
+
+def test_words_unlike_any_landmark_are_left_out_early(monkeypatch):
+    table, merge, merged = toxicity.landmark_table(["grobnik"]), toxicity._merged, []
+
+    def counted(keys, owner, weights):
+        merged.extend(np.unique(owner))
+        return merge(keys, owner, weights)
+
+    monkeypatch.setattr(toxicity, "_merged", counted)
+    found = toxicity.word_likeness(["the", "kalomiter", "grobnik", "house", ""], table)
+    assert merged == [2] and (found[:, 0] > 0).tolist() == [False, False, True, False, False]
+
+
 def test_toxicity_sees_through_gaps():
     rng = random.Random(5)
     # Made-up texts; "grobnik" stands for an insult.
